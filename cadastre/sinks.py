@@ -97,6 +97,8 @@ def write_csv(df: DataFrame, path: str) -> None:
         .option("emptyValue", "")
         .option("nullValue", "")
         .option("lineSep", "\n")
+        .option("ignoreLeadingWhiteSpace", "false")
+        .option("ignoreTrailingWhiteSpace", "false")
         .csv(path)
     )
 
