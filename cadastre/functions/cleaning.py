@@ -21,6 +21,12 @@ WHITE_SPACE_CLASS = (
     r"\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}"
 )
 _EDGE_SPACE = f"^[{WHITE_SPACE_CLASS}]+|[{WHITE_SPACE_CLASS}]+$"
+# The same characters as a plain string, for ``btrim``.
+WHITE_SPACE_CHARS = (
+    "\t\n\x0b\f\r \x85\xa0\u1680"
+    + "".join(chr(c) for c in range(0x2000, 0x200B))
+    + "\u2028\u2029\u202f\u205f\u3000"
+)
 _ISO_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
 _COMPACT_DATE = r"^[0-9]{8}$"
 _AMOUNT = r"^([0-9]+[.]?[0-9]*|[.][0-9]+)$"
@@ -33,8 +39,8 @@ def _col(c: str | Column) -> Column:
 
 def clean_text(c: str | Column, max_len: int | None = None) -> Column:
     """NULs removed, outer white space stripped, blank to NULL; optional cut."""
-    s = F.regexp_replace(_col(c), r"\x00", "")
-    s = F.regexp_replace(s, _EDGE_SPACE, "")
+    s = F.replace(_col(c), F.lit("\x00"), F.lit(""))
+    s = F.btrim(s, F.lit(WHITE_SPACE_CHARS))
     if max_len is not None:
         s = F.left(s, F.lit(max_len))
     return F.when(s != "", s)
@@ -81,7 +87,7 @@ def split_code_list(c: str | Column, width: int = 7) -> Column:
     characters, repeats kept; NULL or empty text gives an empty array."""
     tokens = F.transform(
         F.split(F.coalesce(_col(c), F.lit("")), ","),
-        lambda t: F.regexp_replace(t, _EDGE_SPACE, ""),
+        lambda t: F.btrim(t, F.lit(WHITE_SPACE_CHARS)),
     )
     return F.filter(tokens, lambda t: F.length(t) == width)
 

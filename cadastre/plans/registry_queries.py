@@ -86,17 +86,11 @@ def secondary_activity_labels(spark: SparkSession, tables_dir: str) -> DataFrame
     return out.select("cnpj", "secundarios")
 
 
-def capital_display(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Capital as whole cents and as currency units, zero shown as NULL."""
-    emp = _registry(spark, tables_dir).empresas
-    cents = (F.col("capital_social") * 100).cast("bigint")
-    with_cents = emp.select("cnpj_basico", cents.alias("capital_cents"))
-    return with_cents.select(
-        "cnpj_basico", "capital_cents",
-        F.when(F.col("capital_cents") != 0,
-               (F.col("capital_cents").cast("decimal(22,0)") / F.lit(100)).cast("decimal(20,2)"))
-        .alias("capital"),
-    )
+def cents_to_amount(df: DataFrame, cents_col: str = "capital_cents", out: str = "capital") -> DataFrame:
+    """Adds ``out``: whole cents divided by 100 exactly as ``decimal(20,2)``;
+    zero or NULL cents show as NULL, as the registry displays capital."""
+    amount = (F.col(cents_col).cast("decimal(22,0)") / F.lit(100)).cast("decimal(20,2)")
+    return df.withColumn(out, F.when(F.col(cents_col) != 0, amount))
 
 
 def dedupe_first_per_key(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -290,6 +284,23 @@ def _company_filter_sites(r: Registry, *, capital_min=None, capital_max=None, po
     return preds
 
 
+def resolve_site_keys(requests: DataFrame, sites: DataFrame, col: str = "requested") -> DataFrame:
+    """Each requested (possibly masked) site key with its digits and status:
+    invalid unless 14 digits remain, else found or not_found against the
+    site table. One output row per request; the site keys are reduced to
+    distinct values before the join so repeated sites never multiply it."""
+    d = F.regexp_replace(F.col(col), "[^0-9]", "")
+    keyed = requests.select(F.col(col).alias("requested"), F.when(F.length(d) == 14, d).alias("cnpj"))
+    known = sites.select("cnpj").where(F.col("cnpj").isNotNull()).distinct().withColumn("_found", F.lit(True))
+    joined = keyed.join(known, "cnpj", "left")
+    status = (
+        F.when(F.col("cnpj").isNull(), F.lit("invalid"))
+        .when(F.col("_found"), F.lit("found"))
+        .otherwise(F.lit("not_found"))
+    )
+    return joined.select("requested", "cnpj", status.alias("status"))
+
+
 def companies_by_capital_range(
     spark: SparkSession, tables_dir: str, *, capital_min=None, capital_max=None,
     porte=None, natureza_juridica=None,
@@ -298,13 +309,14 @@ def companies_by_capital_range(
     r = _registry(spark, tables_dir)
     preds = _company_filter_sites(r, capital_min=capital_min, capital_max=capital_max,
                                   porte=porte, natureza_juridica=natureza_juridica)
-    companies = E.first_per_key(r.empresas, "cnpj_basico").where(S.and_all(preds)).select(
-        "cnpj_basico", "razao_social", "capital_social", "porte", "natureza_juridica"
-    )
-    sites = r.estabelecimentos.select("cnpj", "cnpj_basico")
-    return sites.join(companies, "cnpj_basico", "inner").select(
-        "cnpj", "razao_social", "capital_social", "porte", "natureza_juridica"
-    )
+    cols = ["razao_social", "capital_social", "porte", "natureza_juridica"]
+    if preds:
+        companies = E.first_per_key(r.empresas, "cnpj_basico").where(S.and_all(preds))
+        sites = r.estabelecimentos.select("cnpj", "cnpj_basico").join(
+            companies.select("cnpj_basico", *cols), "cnpj_basico", "inner")
+    else:
+        sites = E.join_company(r.estabelecimentos.select("cnpj", "cnpj_basico"), r.empresas, cols)
+    return sites.select("cnpj", *cols)
 
 
 def companies_by_tax_option(
@@ -321,7 +333,8 @@ def companies_by_tax_option(
         "cnpj_basico", "opcao_simples", "opcao_mei"
     )
     sites = r.estabelecimentos.select("cnpj", "cnpj_basico")
-    return sites.join(options, "cnpj_basico", "inner").select("cnpj", "opcao_simples", "opcao_mei")
+    how = "inner" if preds else "left"
+    return sites.join(options, "cnpj_basico", how).select("cnpj", "opcao_simples", "opcao_mei")
 
 
 def _partner_count_predicate(lo, hi):
