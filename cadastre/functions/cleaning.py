@@ -33,6 +33,49 @@ _AMOUNT = r"^([0-9]+[.]?[0-9]*|[.][0-9]+)$"
 MONEY_TYPE = "decimal(20,2)"
 
 
+def sql_string(value: str) -> str:
+    """A Spark SQL string literal; non-ASCII and control characters as
+    ``\\uXXXX`` escapes."""
+    out = []
+    for ch in value:
+        if ch in "'\\":
+            out.append("\\" + ch)
+        elif 32 <= ord(ch) < 127:
+            out.append(ch)
+        else:
+            out.append("\\u%04x" % ord(ch))
+    return "'" + "".join(out) + "'"
+
+
+WHITE_SPACE_LITERAL = sql_string(WHITE_SPACE_CHARS)
+
+
+# Spark SQL forms of the rules, for ``selectExpr``: a whole table is cleaned
+# in a few calls instead of one call per function per column.
+def text_expr(e: str) -> str:
+    return f"nullif(btrim(replace({e}, chr(0), ''), {WHITE_SPACE_LITERAL}), '')"
+
+
+def code_expr(e: str, width: int) -> str:
+    return f"lpad({e}, {width}, '0')"
+
+
+def date_text_expr(e: str) -> str:
+    return (
+        f"CASE WHEN {e} RLIKE '{_COMPACT_DATE}' THEN try_to_date({e}, 'yyyyMMdd') "
+        f"WHEN {e} RLIKE '{_ISO_DATE}' THEN try_to_date({e}, 'yyyy-MM-dd') END"
+    )
+
+
+def date_range_expr(e: str) -> str:
+    return f"CASE WHEN year({e}) BETWEEN 1900 AND 2100 THEN {e} END"
+
+
+def money_text_expr(e: str) -> str:
+    p = f"replace({e}, ',', '.')"
+    return f"CASE WHEN {p} RLIKE '{_AMOUNT}' THEN try_cast({p} AS {MONEY_TYPE}) END"
+
+
 def _col(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
@@ -51,20 +94,35 @@ def clean_code(c: str | Column, width: int) -> Column:
     return F.lpad(clean_text(c), width, "0")
 
 
-def clean_date(c: str | Column) -> Column:
-    """``YYYYMMDD`` or ``YYYY-MM-DD`` naming a real day in 1900-2100."""
-    s = clean_text(c)
-    d = (
+def parse_date_text(s: Column) -> Column:
+    """Already-cleaned text in exactly ``YYYYMMDD`` or ``YYYY-MM-DD`` naming a
+    real day to a date, else NULL (no range check)."""
+    return (
         F.when(s.rlike(_COMPACT_DATE), F.try_to_date(s, "yyyyMMdd"))
         .when(s.rlike(_ISO_DATE), F.try_to_date(s, "yyyy-MM-dd"))
     )
+
+
+def date_in_range(d: Column) -> Column:
+    """The date when its year is within 1900-2100, else NULL."""
     return F.when(F.year(d).between(1900, 2100), d)
 
 
+def clean_date(c: str | Column) -> Column:
+    """``YYYYMMDD`` or ``YYYY-MM-DD`` naming a real day in 1900-2100."""
+    return date_in_range(parse_date_text(clean_text(c)))
+
+
+def parse_money_text(s: Column) -> Column:
+    """Already-cleaned text with a decimal comma or point to
+    ``decimal(20,2)``; signs, grouping and junk give NULL."""
+    p = F.replace(s, F.lit(","), F.lit("."))
+    return F.when(p.rlike(_AMOUNT), p.try_cast(MONEY_TYPE))
+
+
 def clean_money(c: str | Column) -> Column:
     """Decimal comma or point to ``decimal(20,2)``; signs and junk give NULL."""
-    s = F.replace(clean_text(c), F.lit(","), F.lit("."))
-    return F.when(s.rlike(_AMOUNT), s.try_cast(MONEY_TYPE))
+    return parse_money_text(clean_text(c))
 
 
 def compose_cnpj(basico: Column, ordem: Column, dv: Column) -> Column:

@@ -18,28 +18,45 @@ from cadastre import layouts as L
 from cadastre.functions.cleaning import (
     clean_code,
     clean_code_sql,
-    clean_date,
     clean_date_sql,
-    clean_money,
     clean_money_sql,
     clean_text,
     clean_text_sql,
     compose_cnpj,
+    code_expr,
+    date_range_expr,
+    date_text_expr,
+    money_text_expr,
+    text_expr,
 )
 
 
-def _typed_columns(fields, codes, dates=(), money=()) -> list[Column]:
-    out = []
-    for name in fields:
-        if name in codes:
-            out.append(clean_code(name, codes[name]).alias(name))
-        elif name in dates:
-            out.append(clean_date(name).alias(name))
-        elif name in money:
-            out.append(clean_money(name).alias(name))
+def _typed(raw: DataFrame, fields, codes, dates=(), money=()) -> DataFrame:
+    """Three narrow projections: the text rule on every field, then codes,
+    dates and amounts from the cleaned text, then the date range check.
+
+    Each cleaned value is computed once and referenced by name afterwards;
+    Catalyst keeps the projections apart rather than inline the cleaning
+    expression several times, so plans and generated code stay small, and
+    whole-stage code generation fuses the three into one pass. The rules are
+    given as SQL expressions, so building a load costs three calls into the
+    JVM whatever the number of columns."""
+    text = raw.selectExpr(*[f"{text_expr(f'`{n}`')} AS `{n}`" for n in fields])
+    parsed = []
+    for n in fields:
+        c = f"`{n}`"
+        if n in codes:
+            parsed.append(f"{code_expr(c, codes[n])} AS {c}")
+        elif n in dates:
+            parsed.append(f"{date_text_expr(c)} AS {c}")
+        elif n in money:
+            parsed.append(f"{money_text_expr(c)} AS {c}")
         else:
-            out.append(clean_text(name).alias(name))
-    return out
+            parsed.append(c)
+    typed = text.selectExpr(*parsed)
+    return typed.selectExpr(*[
+        f"{date_range_expr(f'`{n}`')} AS `{n}`" if n in dates else f"`{n}`" for n in fields
+    ])
 
 
 def _typed_sql(fields, codes, dates=(), money=()) -> list[str]:
@@ -58,45 +75,33 @@ def _typed_sql(fields, codes, dates=(), money=()) -> list[str]:
 
 def load_estabelecimentos(raw: DataFrame) -> DataFrame:
     """Typed site table: 30 cleaned fields plus the derived 14-digit ``cnpj``."""
-    typed = raw.select(
-        *_typed_columns(
-            L.ESTABELECIMENTOS_FIELDS, L.ESTABELECIMENTOS_CODES,
-            L.ESTABELECIMENTOS_DATES,
-        )
+    typed = _typed(
+        raw, L.ESTABELECIMENTOS_FIELDS, L.ESTABELECIMENTOS_CODES, L.ESTABELECIMENTOS_DATES
     )
-    cnpj = compose_cnpj(F.col("cnpj_basico"), F.col("cnpj_ordem"), F.col("cnpj_dv"))
-    return typed.select(cnpj.alias("cnpj"), *L.ESTABELECIMENTOS_FIELDS)
+    return typed.selectExpr("concat(cnpj_basico, cnpj_ordem, cnpj_dv) AS cnpj", *L.ESTABELECIMENTOS_FIELDS)
 
 
 def load_empresas(raw: DataFrame) -> DataFrame:
     """Typed company table with an exact ``decimal(20,2)`` capital."""
-    return raw.select(
-        *_typed_columns(
-            L.EMPRESAS_FIELDS, L.EMPRESAS_CODES, money=L.EMPRESAS_MONEY
-        )
-    )
+    return _typed(raw, L.EMPRESAS_FIELDS, L.EMPRESAS_CODES, money=L.EMPRESAS_MONEY)
 
 
 def load_socios(raw: DataFrame) -> DataFrame:
     """Typed partner table; identical partner rows are kept."""
-    return raw.select(
-        *_typed_columns(L.SOCIOS_FIELDS, L.SOCIOS_CODES, L.SOCIOS_DATES)
-    )
+    return _typed(raw, L.SOCIOS_FIELDS, L.SOCIOS_CODES, L.SOCIOS_DATES)
 
 
 def load_simples(raw: DataFrame) -> DataFrame:
     """Typed tax-option table; ``00000000`` dates become NULL."""
-    return raw.select(
-        *_typed_columns(L.SIMPLES_FIELDS, L.SIMPLES_CODES, L.SIMPLES_DATES)
-    )
+    return _typed(raw, L.SIMPLES_FIELDS, L.SIMPLES_CODES, L.SIMPLES_DATES)
 
 
 def load_code_list(raw: DataFrame, name: str) -> DataFrame:
     """A code list with its code padded to the list's width (default 4)."""
     width = L.CODE_LIST_WIDTHS.get(name, 4)
-    return raw.select(
-        clean_code("codigo", width).alias("codigo"),
-        clean_text("descricao").alias("descricao"),
+    return raw.selectExpr(
+        f"{code_expr(text_expr('codigo'), width)} AS codigo",
+        f"{text_expr('descricao')} AS descricao",
     )
 
 

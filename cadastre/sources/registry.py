@@ -8,8 +8,6 @@ the load jobs, where filters on cleaned codes reach the Parquet scan.
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
-
 from pyspark.sql import DataFrame, SparkSession
 
 from cadastre import layouts as L
@@ -21,43 +19,69 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
 
 
-@dataclass
 class Registry:
-    """The cleaned registry tables."""
+    """The cleaned registry tables, built on first use.
+
+    ``from_raw`` cleans raw tables as lazy projections; ``from_typed`` reads
+    tables the load jobs wrote. A job that touches two tables never plans
+    the other eight."""
 
-    estabelecimentos: DataFrame
-    empresas: DataFrame
-    socios: DataFrame
-    simples: DataFrame
-    code_lists: dict[str, DataFrame] = field(default_factory=dict)
+    def __init__(self, spark: SparkSession, tables_dir: str, typed: bool = False):
+        self._spark = spark
+        self._dir = tables_dir
+        self._typed = typed
+        self._cache: dict[str, DataFrame] = {}
 
     @classmethod
     def from_raw(cls, spark: SparkSession, tables_dir: str) -> "Registry":
-        tables = {
-            name: load_table(read_table(spark, tables_dir, name), name)
-            for name in L.ALL_TABLES
-        }
-        return cls._from_dict(tables)
+        return cls(spark, tables_dir, typed=False)
 
     @classmethod
     def from_typed(cls, spark: SparkSession, tables_dir: str) -> "Registry":
-        tables = {name: read_table(spark, tables_dir, name) for name in L.ALL_TABLES}
-        return cls._from_dict(tables)
+        return cls(spark, tables_dir, typed=True)
 
-    @classmethod
-    def _from_dict(cls, tables: dict[str, DataFrame]) -> "Registry":
-        return cls(
-            estabelecimentos=tables["estabelecimentos"],
-            empresas=tables["empresas"],
-            socios=tables["socios"],
-            simples=tables["simples"],
-            code_lists={name: tables[name] for name in L.CODE_LISTS},
-        )
+    def table(self, name: str) -> DataFrame:
+        if name not in L.ALL_TABLES:
+            raise ValueError(f"unknown registry table: {name}")
+        if name not in self._cache:
+            df = read_table(self._spark, self._dir, name)
+            self._cache[name] = df if self._typed else load_table(df, name)
+        return self._cache[name]
 
     def code_list(self, name: str) -> DataFrame:
-        return self.code_lists[name]
+        if name not in L.CODE_LISTS:
+            raise ValueError(f"unknown code list: {name}")
+        return self.table(name)
 
-    def table(self, name: str) -> DataFrame:
-        if name in self.code_lists:
-            return self.code_lists[name]
-        return getattr(self, name)
+    @property
+    def estabelecimentos(self) -> DataFrame:
+        return self.table("estabelecimentos")
+
+    @property
+    def empresas(self) -> DataFrame:
+        return self.table("empresas")
+
+    @property
+    def socios(self) -> DataFrame:
+        return self.table("socios")
+
+    @property
+    def simples(self) -> DataFrame:
+        return self.table("simples")
+
+    @property
+    def code_lists(self) -> "_CodeLists":
+        return _CodeLists(self)
+
+
+class _CodeLists:
+    """Mapping view of the code lists that builds each on first use."""
+
+    def __init__(self, registry: Registry):
+        self._r = registry
+
+    def __getitem__(self, name: str) -> DataFrame:
+        return self._r.code_list(name)
+
+    def keys(self):
+        return L.CODE_LISTS
