@@ -11,6 +11,7 @@ archives.
 from __future__ import annotations
 
 import logging
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -56,6 +57,21 @@ def load_from_records(records: DataFrame, table: str) -> DataFrame:
     return load_table(LD.positional(records, table), table)
 
 
+def refresh_tables(records: DataFrame, out_dir: str, tables: list[str]) -> None:
+    """Replace each table whole from its staged records. The writes are
+    independent Spark jobs, submitted together so small code-list loads
+    overlap with the large tables instead of queueing behind them."""
+    def write(t: str) -> None:
+        part = records.where(F.col("table_name") == t)
+        sinks.table_refresh(load_from_records(part, t), table_path(out_dir, t))
+
+    if not tables:
+        return
+    with ThreadPoolExecutor(max_workers=min(len(tables), 4)) as pool:
+        for future in [pool.submit(write, t) for t in tables]:
+            future.result()
+
+
 def table_path(out_dir: str, table: str) -> str:
     return f"{out_dir.rstrip('/')}/{table}"
 
@@ -93,9 +109,7 @@ def registry_load(
     counts = A.count_logical_records(staged)
     present = [r["table_name"] for r in counts.select("table_name").collect()]
     wanted = [t for t in present if t in L.ALL_TABLES and (tables is None or t in tables)]
-    records = LD.record_rows(staged)
-    for t in wanted:
-        sinks.table_refresh(load_from_records(records.where(F.col("table_name") == t), t), table_path(out_dir, t))
+    refresh_tables(LD.record_rows(staged), out_dir, wanted)
     written = loaded_row_counts(spark, out_dir, wanted)
     return counts.where(F.col("table_name").isin(wanted)).join(written, "table_name", "left").select(
         "table_name", "files", "records", F.coalesce("rows", F.lit(0).cast("bigint")).alias("rows_written")
@@ -122,8 +136,8 @@ def reload_divergent(
         divergent = [t for t in loaded if src_counts.get(t, 0) != loaded[t]]
         if not divergent:
             break
+        refresh_tables(records, out_dir, divergent)
         for t in divergent:
-            sinks.table_refresh(load_from_records(records.where(F.col("table_name") == t), t), table_path(out_dir, t))
             reloads[t] += 1
     loaded = loaded_row_counts(spark, out_dir)
     rounds = spark.createDataFrame([(t, n) for t, n in reloads.items()], "table_name string, reloads int")

@@ -8,6 +8,8 @@ exactly what a reader of the output sees.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -58,12 +60,18 @@ def load_code_lists(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The six typed code lists, each written as its own table; returned as
     one (list_name, codigo, descricao) DataFrame read back."""
     out_dir = scratch_path(spark, "code-lists")
-    parts = []
-    for name in L.CODE_LISTS:
-        target = f"{out_dir}/{name}"
-        sinks.table_refresh(load_code_list(_raw(spark, tables_dir, name), name), target)
-        parts.append(sinks.read_current(spark, target).select(
-            F.lit(name).alias("list_name"), "codigo", "descricao"))
+
+    def write(name: str) -> None:
+        sinks.table_refresh(load_code_list(_raw(spark, tables_dir, name), name), f"{out_dir}/{name}")
+
+    with ThreadPoolExecutor(max_workers=len(L.CODE_LISTS)) as pool:
+        for future in [pool.submit(write, n) for n in L.CODE_LISTS]:
+            future.result()
+    parts = [
+        sinks.read_current(spark, f"{out_dir}/{name}").select(
+            F.lit(name).alias("list_name"), "codigo", "descricao")
+        for name in L.CODE_LISTS
+    ]
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
