@@ -191,22 +191,30 @@ def iter_records(stream, encoding: str) -> Iterator[list[str]]:
             yield row
 
 
-class _Batcher:
-    def __init__(self, size: int = 8192):
-        self.size = size
-        self.cols = {f.name: [] for f in _ARROW_SCHEMA}
+BATCH_ROWS = 8192
 
-    def add(self, **values):
-        for k, col in self.cols.items():
-            col.append(values.get(k))
-        return len(self.cols["path"]) >= self.size
 
-    def flush(self):
-        if not self.cols["path"]:
-            return None
-        batch = pa.RecordBatch.from_pydict(self.cols, schema=_ARROW_SCHEMA)
-        self.cols = {f.name: [] for f in _ARROW_SCHEMA}
-        return batch
+def _source_batch(path, member, table, status, total=None, utf8_ok=None, cp_ok=None, encoding=None):
+    """One source row (record columns NULL)."""
+    return pa.RecordBatch.from_pydict({
+        "path": [path], "member": [member], "table_name": [table], "status": [status],
+        "bytes": [total], "utf8_ok": [utf8_ok], "cp1252_ok": [cp_ok], "encoding": [encoding],
+        "record_number": [None], "n_fields": [None], "fields": [None],
+    }, schema=_ARROW_SCHEMA)
+
+
+def _record_batch(path, member, table, encoding, first, rows):
+    """Consecutive records of one source; the per-source values are repeated
+    column-wise, so each record costs one list append while parsing."""
+    n = len(rows)
+    return pa.RecordBatch.from_pydict({
+        "path": [path] * n, "member": [member] * n, "table_name": [table] * n,
+        "status": ["ok"] * n, "bytes": [None] * n, "utf8_ok": [None] * n,
+        "cp1252_ok": [None] * n, "encoding": [encoding] * n,
+        "record_number": list(range(first, first + n)),
+        "n_fields": [len(r) for r in rows],
+        "fields": [[f if f else None for f in r] for r in rows],
+    }, schema=_ARROW_SCHEMA)
 
 
 def _sources(path: str, kind: str, content: bytes):
@@ -232,7 +240,6 @@ def _sources(path: str, kind: str, content: bytes):
 
 
 def _parse_batches(batches: Iterator[pa.RecordBatch], with_records: bool) -> Iterator[pa.RecordBatch]:
-    out = _Batcher()
     for batch in batches:
         paths = batch.column("path").to_pylist()
         kinds = batch.column("kind").to_pylist()
@@ -241,28 +248,24 @@ def _parse_batches(batches: Iterator[pa.RecordBatch], with_records: bool) -> Ite
             content = contents[i].as_py()
             sources = _sources(path, kinds[i], content)
             if sources is None:
-                if out.add(path=path, status="failed"):
-                    yield out.flush()
+                yield _source_batch(path, None, None, "failed")
                 continue
             for member, table, total, utf8_ok, cp_ok, opener in sources:
                 encoding = "utf-8" if utf8_ok else "latin-1"
-                full = out.add(path=path, member=member, table_name=table, status="ok",
-                               bytes=total, utf8_ok=utf8_ok, cp1252_ok=cp_ok, encoding=encoding)
-                if full:
-                    yield out.flush()
+                yield _source_batch(path, member, table, "ok", total, utf8_ok, cp_ok, encoding)
                 if not with_records or table is None:
                     continue
                 with opener() as stream:
-                    for n, fields in enumerate(iter_records(stream, encoding), start=1):
-                        values = [f if f != "" else None for f in fields]
-                        if out.add(path=path, member=member, table_name=table, status="ok",
-                                   encoding=encoding, record_number=n, n_fields=len(fields),
-                                   fields=values):
-                            yield out.flush()
+                    rows, first = [], 1
+                    for fields in iter_records(stream, encoding):
+                        rows.append(fields)
+                        if len(rows) >= BATCH_ROWS:
+                            yield _record_batch(path, member, table, encoding, first, rows)
+                            first += len(rows)
+                            rows = []
+                    if rows:
+                        yield _record_batch(path, member, table, encoding, first, rows)
             del content
-    last = out.flush()
-    if last is not None:
-        yield last
 
 
 def parse_landed(landed: DataFrame, with_records: bool = True, manifest: DataFrame | None = None) -> DataFrame:
