@@ -10,12 +10,13 @@ company's sites before they are aggregated.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cadastre import layouts as L
 from cadastre.functions.cleaning import format_date
 from cadastre.functions.labels import faixa_etaria_label, porte_label
+from cadastre.operators.ranking import ordered_positions
 from cadastre.operators.enrich import (
     describe_company,
     describe_establishment,
@@ -110,17 +111,13 @@ def nest_partners(empresas: DataFrame, socios: DataFrame) -> DataFrame:
     """Partners of each company in list order with their 1-based place, plus
     one empty row per company without partners.
 
-    Places come from ``row_number`` over the root's partners ordered by the
-    list order; the partner count is a map-side-combined ``count``.
+    Places come from ``ordered_positions``, which splits a company with a
+    very large partner roll across tasks instead of sorting it in one; the
+    partner count is a map-side-combined ``count``.
     """
     roots = empresas.select("cnpj_basico").where(F.col("cnpj_basico").isNotNull()).distinct()
     partners = socios.join(roots, "cnpj_basico", "left_semi")
-    order = [F.col(c).asc_nulls_first() for c in PARTNER_ORDER]
-    w = Window.partitionBy("cnpj_basico").orderBy(*order)
-    placed = (
-        partners.withColumn("posicao", F.row_number().over(w))
-        .withColumn("qtd_socios", F.count(F.lit(1)).over(Window.partitionBy("cnpj_basico")))
-    )
+    placed = ordered_positions(partners, "cnpj_basico", PARTNER_ORDER, "posicao", count_col="qtd_socios")
     counts = partner_counts(partners)
     empty = (
         roots.join(counts, "cnpj_basico", "left_anti")

@@ -41,11 +41,17 @@ def active_head_offices_sp_simples(spark: SparkSession, tables_dir: str, limit:
     sites = r.estabelecimentos.where(
         (F.col("uf") == "SP") & (F.col("situacao_cadastral") == "02") & (F.col("matriz_filial") == "1")
     ).select("cnpj", "cnpj_basico", "municipio")
-    opted = E.first_per_key(r.simples, "cnpj_basico").where(F.col("opcao_simples") == "S")
+    # Key propagation: the company-side tables only matter for the roots of
+    # the filtered sites, so they are cut to those roots before any aggregate.
+    roots = sites.select("cnpj_basico")
+    simples = r.simples.join(roots, "cnpj_basico", "left_semi")
+    empresas = r.empresas.join(roots, "cnpj_basico", "left_semi")
+    socios = r.socios.select("cnpj_basico").join(roots, "cnpj_basico", "left_semi")
+    opted = E.first_per_key(simples, "cnpj_basico").where(F.col("opcao_simples") == "S")
     sites = sites.join(opted.select("cnpj_basico"), "cnpj_basico", "left_semi")
-    sites = E.join_company(sites, r.empresas, ["razao_social"])
+    sites = E.join_company(sites, empresas, ["razao_social"])
     sites = E.describe(sites, r.code_list("municipios"), "municipio", "municipio_desc")
-    sites = E.join_partner_count(sites, r.socios)
+    sites = E.join_partner_count(sites, socios)
     out = sites.select("cnpj", "razao_social", "municipio", "municipio_desc", "qtd_socios")
     order = [F.col("cnpj").asc_nulls_first(), F.col("razao_social").asc_nulls_first()]
     return out.orderBy(*order).limit(limit)

@@ -93,3 +93,19 @@ def test_partner_count_counts_rows_not_people(spark):
     soc = spark.createDataFrame([("00000001", "2", "ANA", None, "49", d, None, None, None, None, "1")] * 2, SOC)
     out = {r["cnpj_basico"]: r["qtd_socios"] for r in E.join_partner_count(roots, soc).collect()}
     assert out == {"00000001": 2, "00000002": 0}
+
+
+def test_ordered_positions_match_row_number_with_a_hot_key(spark):
+    from pyspark.sql import Window
+    from pyspark.sql import functions as F
+
+    from cadastre.operators.ranking import ordered_positions
+
+    # One hot key holds most rows, with identical rows and NULLs in the order columns.
+    rows = [("HOT", i % 7, None if i % 5 == 0 else f"n{i % 11}") for i in range(3000)]
+    rows += [(f"k{i % 40}", i % 3, f"n{i}") for i in range(400)] + [(None, 1, "x"), (None, 0, None)]
+    df = spark.createDataFrame(rows, "k string, a int, b string")
+    got = ordered_positions(df, "k", ["a", "b"], "pos", count_col="n", partitions=7)
+    w = Window.partitionBy("k").orderBy(F.col("a").asc_nulls_first(), F.col("b").asc_nulls_first())
+    want = df.withColumn("pos", F.row_number().over(w)).withColumn("n", F.count(F.lit(1)).over(Window.partitionBy("k")))
+    assert sorted(map(tuple, got.collect()), key=repr) == sorted(map(tuple, want.collect()), key=repr)
