@@ -132,11 +132,10 @@ def csv_ragged_rows(parsed: DataFrame) -> DataFrame:
 
 def audit_bad_examples(parsed: DataFrame, per_source: int = 5, preview_len: int = 100) -> DataFrame:
     """The first ``per_source`` malformed records of each source with a
-    preview of their first three fields."""
+    preview of their first three fields. The parser numbers each source's
+    malformed records in file order, so this is a filter, not a window."""
     width = expected_width()
-    bad = record_rows(parsed).where(F.col("n_fields") != width)
-    w = Window.partitionBy("path", "member").orderBy("record_number")
-    first = bad.withColumn("_n", F.row_number().over(w)).where(F.col("_n") <= per_source)
+    first = record_rows(parsed).where(F.col("malformed_rank") <= per_source)
     joined = F.array_join(F.slice("fields", 1, 3), ";", "")
     preview = F.when(
         F.length(joined) > preview_len, F.concat(F.left(joined, F.lit(preview_len)), F.lit("..."))

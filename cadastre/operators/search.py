@@ -199,21 +199,63 @@ def order_columns(df: DataFrame, first: str = "cnpj") -> list[Column]:
     return [F.col(first).asc_nulls_first()] + [F.col(c).asc_nulls_first() for c in rest]
 
 
+# Largest offset + page size served by a top-k; deeper pages are cut from a
+# range-partitioned sort instead, so no task holds more than its own slice.
+TOP_K_LIMIT = 100_000
+
+
 def paginate(df: DataFrame, page: int = 1, page_size: int = L.DEFAULT_PAGE_SIZE,
-             order: list[Column] | None = None) -> DataFrame:
+             order: list[Column] | None = None, top_k_limit: int = TOP_K_LIMIT) -> DataFrame:
     """Rows ``(page-1)*page_size+1`` onward, at most ``page_size``, in
-    ``order`` (default: key then all columns). Planned as a top-k
-    (``TakeOrderedAndProject``): each task keeps ``page*page_size`` rows, so
-    no full sort of the input is needed."""
+    ``order`` (default: key then all columns).
+
+    Shallow pages are a top-k (``TakeOrderedAndProject``): each task keeps
+    ``page*page_size`` rows and no full sort happens. Beyond ``top_k_limit``
+    rows the page comes from ``range_page``."""
     page, page_size = normalize_page(page, page_size)
     order = order if order is not None else order_columns(df)
-    ordered = df.orderBy(*order)
     offset = (page - 1) * page_size
+    if offset + page_size > top_k_limit:
+        return range_page(df, order, offset, page_size)
+    ordered = df.orderBy(*order)
     if offset:
         ordered = ordered.offset(offset)
     return ordered.limit(page_size)
 
 
+_PARTITION_BITS = 33
+
+
+def range_page(df: DataFrame, order: list[Column], offset: int, size: int) -> DataFrame:
+    """Rows ``offset`` to ``offset + size - 1`` of ``df`` sorted by ``order``.
+
+    The rows are range-partitioned by the order and sorted within each
+    partition; one small aggregate counts the rows of each partition (one
+    value per partition reaches the driver), which fixes the global position
+    of every partition's first row. The page is then a filter on positions,
+    so memory per task stays bounded however deep the page is."""
+    spark = df.sparkSession
+    n = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    cols = df.columns
+    ranged = df.repartitionByRange(n, *order).sortWithinPartitions(*order)
+    numbered = ranged.withColumn("_id", F.monotonically_increasing_id()).withColumn(
+        "_part", F.shiftright(F.col("_id"), _PARTITION_BITS)
+    )
+    sizes = sorted((r["_part"], r["count"]) for r in numbered.groupBy("_part").count().collect())
+    starts, total = [], 0
+    for part, count in sizes:
+        starts.append((part, total))
+        total += count
+    if not starts or offset >= total:
+        return df.limit(0)
+    start_of = F.create_map(*[F.lit(x) for pair in starts for x in pair])
+    position = F.try_element_at(start_of, F.col("_part")) + (
+        F.col("_id") - F.shiftleft(F.col("_part"), _PARTITION_BITS)
+    )
+    page = numbered.where((position >= offset) & (position < offset + size))
+    return page.select(*cols).orderBy(*order)
+
+
 def flat_site_rows(sites: DataFrame) -> DataFrame:
     """The 31 site columns with the three dates rendered DD/MM/YYYY."""
     return sites.select(

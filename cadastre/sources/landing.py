@@ -127,6 +127,7 @@ PARSED_SCHEMA = T.StructType([
     T.StructField("encoding", T.StringType()),
     T.StructField("record_number", T.LongType()),
     T.StructField("n_fields", T.IntegerType()),
+    T.StructField("malformed_rank", T.IntegerType()),
     T.StructField("fields", T.ArrayType(T.StringType())),
 ])
 
@@ -134,7 +135,7 @@ _ARROW_SCHEMA = pa.schema([
     ("path", pa.string()), ("member", pa.string()), ("table_name", pa.string()),
     ("status", pa.string()), ("bytes", pa.int64()), ("utf8_ok", pa.bool_()),
     ("cp1252_ok", pa.bool_()), ("encoding", pa.string()), ("record_number", pa.int64()),
-    ("n_fields", pa.int32()), ("fields", pa.list_(pa.string())),
+    ("n_fields", pa.int32()), ("malformed_rank", pa.int32()), ("fields", pa.list_(pa.string())),
 ])
 
 _TOKENS = tuple(L.NAME_TOKENS)
@@ -199,11 +200,11 @@ def _source_batch(path, member, table, status, total=None, utf8_ok=None, cp_ok=N
     return pa.RecordBatch.from_pydict({
         "path": [path], "member": [member], "table_name": [table], "status": [status],
         "bytes": [total], "utf8_ok": [utf8_ok], "cp1252_ok": [cp_ok], "encoding": [encoding],
-        "record_number": [None], "n_fields": [None], "fields": [None],
+        "record_number": [None], "n_fields": [None], "malformed_rank": [None], "fields": [None],
     }, schema=_ARROW_SCHEMA)
 
 
-def _record_batch(path, member, table, encoding, first, rows):
+def _record_batch(path, member, table, encoding, first, rows, ranks):
     """Consecutive records of one source; the per-source values are repeated
     column-wise, so each record costs one list append while parsing."""
     n = len(rows)
@@ -213,6 +214,7 @@ def _record_batch(path, member, table, encoding, first, rows):
         "cp1252_ok": [None] * n, "encoding": [encoding] * n,
         "record_number": list(range(first, first + n)),
         "n_fields": [len(r) for r in rows],
+        "malformed_rank": ranks,
         "fields": [[f if f else None for f in r] for r in rows],
     }, schema=_ARROW_SCHEMA)
 
@@ -255,16 +257,22 @@ def _parse_batches(batches: Iterator[pa.RecordBatch], with_records: bool) -> Ite
                 yield _source_batch(path, member, table, "ok", total, utf8_ok, cp_ok, encoding)
                 if not with_records or table is None:
                     continue
+                width = L.TABLE_WIDTHS.get(table)
                 with opener() as stream:
-                    rows, first = [], 1
+                    rows, ranks, first, malformed = [], [], 1, 0
                     for fields in iter_records(stream, encoding):
                         rows.append(fields)
+                        if len(fields) != width:
+                            malformed += 1
+                            ranks.append(malformed)
+                        else:
+                            ranks.append(None)
                         if len(rows) >= BATCH_ROWS:
-                            yield _record_batch(path, member, table, encoding, first, rows)
+                            yield _record_batch(path, member, table, encoding, first, rows, ranks)
                             first += len(rows)
-                            rows = []
+                            rows, ranks = [], []
                     if rows:
-                        yield _record_batch(path, member, table, encoding, first, rows)
+                        yield _record_batch(path, member, table, encoding, first, rows, ranks)
             del content
 
 
@@ -277,7 +285,10 @@ def parse_landed(landed: DataFrame, with_records: bool = True, manifest: DataFra
     (``member``, ``table_name`` and ``bytes`` NULL), and, with
     ``with_records``, one *record row* per logical record of each
     table-routed source (``record_number`` from 1, ``fields`` with empty
-    fields as NULL). Files are spread over tasks by a hash of their path.
+    fields as NULL, ``malformed_rank`` the record's place among the source's
+    records whose field count differs from the layout, else NULL). A source
+    is read in order by one task anyway, so numbering there costs nothing and
+    needs no window over a file's records later. Files are spread over tasks by a hash of their path.
     """
     manifest = manifest if manifest is not None else landed_manifest(landed)
     files = manifest.select("path", "kind").join(landed.select("path", "content"), "path")

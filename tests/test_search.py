@@ -64,3 +64,14 @@ def test_terms_filter_ignores_case_not_accents(spark):
     df = spark.createDataFrame([("COMÉRCIO LTDA", None), ("comercio", "X LTDA"), (None, None)], "a string, b string")
     assert df.where(S.terms_filter("comércio ltda", ["a", "b"])).count() == 1
     assert df.where(S.terms_filter("comercio ltda", ["a", "b"])).count() == 1
+
+
+def test_deep_pages_match_top_k(spark):
+    df = spark.range(0, 503).select(
+        F.format_string("%014d", (F.col("id") * 7919) % 503).alias("cnpj"), (F.col("id") % 4).alias("x"))
+    df = df.unionByName(df.limit(20))
+    for page in (1, 3, 6, 26):
+        shallow = [tuple(r) for r in S.paginate(df, page, 20).collect()]
+        deep = [tuple(r) for r in S.paginate(df, page, 20, top_k_limit=0).collect()]
+        assert deep == shallow
+    assert S.paginate(df, 40, 20, top_k_limit=0).count() == 0
