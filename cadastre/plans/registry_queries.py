@@ -297,14 +297,15 @@ def resolve_site_keys(requests: DataFrame, sites: DataFrame, col: str = "request
     distinct values before the join so repeated sites never multiply it."""
     d = F.regexp_replace(F.col(col), "[^0-9]", "")
     keyed = requests.select(F.col(col).alias("requested"), F.when(F.length(d) == 14, d).alias("cnpj"))
+    # Invalid requests never meet the join: NULL keys would all hash to one
+    # shuffle partition, and masked ids can be a large share of requests.
+    invalid = keyed.where(F.col("cnpj").isNull()).select(
+        "requested", "cnpj", F.lit("invalid").alias("status"))
     known = sites.select("cnpj").where(F.col("cnpj").isNotNull()).distinct().withColumn("_found", F.lit(True))
-    joined = keyed.join(known, "cnpj", "left")
-    status = (
-        F.when(F.col("cnpj").isNull(), F.lit("invalid"))
-        .when(F.col("_found"), F.lit("found"))
-        .otherwise(F.lit("not_found"))
-    )
-    return joined.select("requested", "cnpj", status.alias("status"))
+    valid = keyed.where(F.col("cnpj").isNotNull()).join(known, "cnpj", "left").select(
+        "requested", "cnpj",
+        F.when(F.col("_found"), F.lit("found")).otherwise(F.lit("not_found")).alias("status"))
+    return valid.unionByName(invalid)
 
 
 def companies_by_capital_range(
