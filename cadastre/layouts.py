@@ -1,7 +1,7 @@
 """Fixed layouts of the registry: column order, code widths and labels.
 
-The registry's dumps are positional, so the column lists below are the data
-contract: a field's position in a record names it.
+The registry's dumps are positional, so the column lists below define the
+tables: a field's position in a record names it.
 """
 
 from __future__ import annotations

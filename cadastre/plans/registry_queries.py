@@ -22,7 +22,7 @@ from cadastre.sources.registry import Registry
 
 def _registry(spark: SparkSession, tables_dir: str) -> Registry:
     configure(spark)
-    return Registry.from_raw(spark, tables_dir)
+    return Registry.open(spark, tables_dir)
 
 
 # ---------------------------------------------------------------------------

@@ -176,7 +176,7 @@ def company_documents_export(spark: SparkSession, tables_dir: str, target: str |
     nulls; returns the documents read back, flattened."""
     configure(spark)
     target = target or scratch_path(spark, "documents-json")
-    r = Registry.from_raw(spark, tables_dir)
+    r = Registry.open(spark, tables_dir)
     docs = D.company_documents(r.estabelecimentos, r.empresas, r.simples, r.socios, r.code_lists)
     nested = D.nest_document(docs, D.partner_lists(r.socios, r.code_lists))
     sinks.write_json(nested, target)
@@ -197,12 +197,12 @@ def table_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
 def audit_accents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Accent and replacement-character counts of the loaded text columns."""
     configure(spark)
-    r = Registry.from_raw(spark, tables_dir)
+    r = Registry.open(spark, tables_dir)
     return A.audit_accents({t: r.table(t) for t in A.ACCENT_COLUMNS})
 
 
 def audit_constraints(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Key duplicates, NULL keys and over-wide values per loaded table."""
     configure(spark)
-    r = Registry.from_raw(spark, tables_dir)
+    r = Registry.open(spark, tables_dir)
     return A.audit_constraints({t: r.table(t) for t in L.ALL_TABLES})

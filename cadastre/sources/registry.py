@@ -1,9 +1,16 @@
 """The registry as ten DataFrames, read raw and cleaned lazily, or typed.
 
-``Registry.from_raw`` reads the raw all-string tables (one Parquet dataset per
-table, named after it) and applies the loads as projections, so any query runs
-straight over a raw snapshot. ``Registry.from_typed`` reads tables written by
-the load jobs, where filters on cleaned codes reach the Parquet scan.
+A folder may hold a table in either of two forms:
+
+- raw: ``<dir>/<name>.parquet``, all strings as the dumps deliver them; the
+  loads are applied as lazy projections, so a query runs straight over a
+  raw snapshot;
+- typed: ``<dir>/<name>/version=...``, written by the load jobs; the newest
+  committed version is read, and filters on cleaned codes reach the Parquet
+  scan (row-group statistics, partition pruning).
+
+``Registry.open`` takes, per table, the typed form when present, else the raw
+one; ``from_raw`` and ``from_typed`` force one form.
 """
 
 from __future__ import annotations
@@ -12,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cadastre import layouts as L
 from cadastre.operators.loads import load_table
+from cadastre.sinks import committed_versions, read_current
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -22,16 +30,19 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 class Registry:
     """The cleaned registry tables, built on first use.
 
-    ``from_raw`` cleans raw tables as lazy projections; ``from_typed`` reads
-    tables the load jobs wrote. A job that touches two tables never plans
-    the other eight."""
+    Each table is opened on first use, so a job that touches two tables
+    never plans the other eight."""
 
-    def __init__(self, spark: SparkSession, tables_dir: str, typed: bool = False):
+    def __init__(self, spark: SparkSession, tables_dir: str, typed: bool | None = None):
         self._spark = spark
         self._dir = tables_dir
         self._typed = typed
         self._cache: dict[str, DataFrame] = {}
 
+    @classmethod
+    def open(cls, spark: SparkSession, tables_dir: str) -> "Registry":
+        return cls(spark, tables_dir, typed=None)
+
     @classmethod
     def from_raw(cls, spark: SparkSession, tables_dir: str) -> "Registry":
         return cls(spark, tables_dir, typed=False)
@@ -44,8 +55,14 @@ class Registry:
         if name not in L.ALL_TABLES:
             raise ValueError(f"unknown registry table: {name}")
         if name not in self._cache:
-            df = read_table(self._spark, self._dir, name)
-            self._cache[name] = df if self._typed else load_table(df, name)
+            folder = f"{self._dir.rstrip('/')}/{name}"
+            typed = self._typed
+            if typed is None:
+                typed = bool(committed_versions(self._spark, folder))
+            if typed:
+                self._cache[name] = read_current(self._spark, folder)
+            else:
+                self._cache[name] = load_table(read_table(self._spark, self._dir, name), name)
         return self._cache[name]
 
     def code_list(self, name: str) -> DataFrame:

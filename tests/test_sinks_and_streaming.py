@@ -5,6 +5,7 @@ Rows and files below are made up for the test.
 
 from __future__ import annotations
 
+import contextlib
 import datetime as dt
 import io
 import os
@@ -89,3 +90,19 @@ def test_stream_ingest_survives_restart(spark):
     assert status["/landing/2026-12/.hidden"][1:3] == (None, "ignored")
     assert status["/landing/2026-12/Socios0c.zip"][2] == "failed"
     assert ST.ingested_table(spark, out, "2026-12", "empresas").count() == 2
+
+
+def test_queries_read_typed_tables_like_raw_ones(spark, sf_dir):
+    from cadastre.plans import registry_queries as Q
+    from cadastre.plans.table_jobs import write_typed
+
+    typed_dir = tempfile.mkdtemp(prefix="typed-")
+    for name in L.ALL_TABLES:
+        write_typed(spark, sf_dir, name, out_dir=typed_dir)
+    raw = sorted(map(tuple, Q.active_head_offices_sp_simples(spark, sf_dir).collect()))
+    typed_df = Q.active_head_offices_sp_simples(spark, typed_dir)
+    assert sorted(map(tuple, typed_df.collect())) == raw
+    buf = io.StringIO()
+    with contextlib.redirect_stdout(buf):
+        typed_df.explain("formatted")
+    assert "EqualTo(uf,SP)" in buf.getvalue()
