@@ -14,6 +14,11 @@ partitions plus its offset inside its own partition:
   partition) gives the rows before each slice;
 - joining the slice table back on (partition, key) spreads a hot key over
   as many tasks as it has slices.
+
+The numbered rows feed two branches (slice sizes and the rows themselves),
+and each branch would otherwise sample its own range boundaries; they are
+therefore checkpointed once to the shared checkpoint folder, which also
+keeps the numbering stable if an executor is lost.
 """
 
 from __future__ import annotations
@@ -21,6 +26,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from cadastre.session import work_dir
+
 _PARTITION_BITS = 33
 
 
@@ -42,6 +49,8 @@ def ordered_positions(
     numbered = ranged.withColumn("_id", F.monotonically_increasing_id()).withColumn(
         "_slice", F.shiftright(F.col("_id"), _PARTITION_BITS)
     )
+    work_dir(spark)
+    numbered = numbered.checkpoint(eager=True)
     slices = numbered.groupBy("_slice", key).agg(
         F.min("_id").alias("_first"), F.count(F.lit(1)).alias("_size")
     )

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from cadastre import layouts as L
 from cadastre.functions.cleaning import format_date
+from cadastre.session import work_dir
 
 SITE_COLUMNS = ("cnpj",) + L.ESTABELECIMENTOS_FIELDS
 
@@ -241,6 +242,10 @@ def range_page(df: DataFrame, order: list[Column], offset: int, size: int) -> Da
     numbered = ranged.withColumn("_id", F.monotonically_increasing_id()).withColumn(
         "_part", F.shiftright(F.col("_id"), _PARTITION_BITS)
     )
+    # The sizes and the page must see the same numbering: checkpoint it once
+    # to the shared checkpoint folder.
+    work_dir(spark)
+    numbered = numbered.checkpoint(eager=True)
     sizes = sorted((r["_part"], r["count"]) for r in numbered.groupBy("_part").count().collect())
     starts, total = [], 0
     for part, count in sizes:
