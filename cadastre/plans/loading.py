@@ -133,7 +133,11 @@ def reload_divergent(
     reloads = {t: 0 for t in L.ALL_TABLES}
     for _ in range(max_rounds):
         loaded = {r["table_name"]: r["rows"] for r in loaded_row_counts(spark, out_dir).collect()}
-        divergent = [t for t in loaded if src_counts.get(t, 0) != loaded[t]]
+        # A table with source records but no loaded version differs too.
+        divergent = [
+            t for t in sorted(set(loaded) | set(src_counts))
+            if t in L.ALL_TABLES and src_counts.get(t, 0) != loaded.get(t)
+        ]
         if not divergent:
             break
         refresh_tables(records, out_dir, divergent)
