@@ -1,8 +1,8 @@
 """Clean and type the raw registry tables.
 
-Each load is one ``select`` of native expressions over the raw all-string
-table: no shuffle, no Python, and Catalyst prunes the columns a query does not
-use. Rows are never dropped or deduplicated; repeats are reported by the
+Each load is a few narrow projections of native expressions over the raw
+all-string table: no shuffle, no Python, and Catalyst prunes the columns a
+query does not use. Rows are never dropped or deduplicated; repeats are reported by the
 constraint audit and resolved where a join needs one row per key.
 
 The ``*_SQL`` constants state the same loads in DuckDB SQL over the raw tables,
@@ -11,18 +11,14 @@ as references for tests.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from cadastre import layouts as L
 from cadastre.functions.cleaning import (
-    clean_code,
     clean_code_sql,
     clean_date_sql,
     clean_money_sql,
-    clean_text,
     clean_text_sql,
-    compose_cnpj,
     code_expr,
     date_range_expr,
     date_text_expr,
