@@ -119,6 +119,27 @@ def _literal_map(pairs: list[tuple[str, str]]) -> Column:
     return F.map_from_arrays(keys, values)
 
 
+# Spark looks a key up in a map by scanning it, so the activity map is split
+# by the first two characters of the code: one scan over at most 100 bucket
+# keys, then one over the few codes of that bucket.
+_BUCKET_CHARS = 2
+
+
+def _bucketed_lookup(pairs: list[tuple[str, str]]):
+    """A function from a code column to its description through a two-level
+    literal map."""
+    buckets: dict[str, list[tuple[str, str]]] = {}
+    for code, desc in pairs:
+        buckets.setdefault(code[:_BUCKET_CHARS], []).append((code, desc))
+    if not buckets:
+        return lambda t: F.lit(None).cast("string")
+    outer = F.map_from_arrays(
+        F.array(*[F.lit(b) for b in buckets]),
+        F.array(*[_literal_map(v) for v in buckets.values()]),
+    )
+    return lambda t: F.try_element_at(F.try_element_at(outer, F.left(t, F.lit(_BUCKET_CHARS))), t)
+
+
 def secondary_activity_labels(
     sites: DataFrame, cnaes: DataFrame, out_col: str = "secundarios",
     source_col: str = "cnae_fiscal_secundaria",
@@ -127,8 +148,8 @@ def secondary_activity_labels(
     with repeats, each as ``struct<codigo, descricao>``.
 
     The activity list is a fixed code list, so its size is checked and it is
-    turned into a literal map: labelling then stays a narrow projection with
-    no shuffle of the site table. A list over ``MAX_LITERAL_CODE_LIST``
+    turned into a two-level literal map: labelling then stays a narrow
+    projection with no shuffle of the site table. A list over ``MAX_LITERAL_CODE_LIST``
     entries falls back to exploding the codes and joining them.
     """
     lookup = code_lookup(cnaes)
@@ -136,10 +157,10 @@ def secondary_activity_labels(
     rows = lookup.limit(MAX_LITERAL_CODE_LIST + 1).collect()
     if len(rows) <= MAX_LITERAL_CODE_LIST:
         pairs = [(r["codigo"], r["descricao"]) for r in rows if r["codigo"] is not None]
-        mapping = _literal_map(pairs)
+        describe_code = _bucketed_lookup(pairs)
         labelled = F.transform(
             tokens,
-            lambda t: F.struct(t.alias("codigo"), F.try_element_at(mapping, t).alias("descricao")),
+            lambda t: F.struct(t.alias("codigo"), describe_code(t).alias("descricao")),
         )
         return sites.withColumn(out_col, labelled)
     return _secondary_labels_by_join(sites, lookup, tokens, out_col)

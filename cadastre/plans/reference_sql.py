@@ -92,6 +92,14 @@ _TOKENS = (
 
 SECONDARY_ACTIVITY_LISTS_SQL = f"{REGISTRY_CTES} SELECT cnpj, {_TOKENS} AS cnaes_secundarios FROM est"
 
+SECONDARY_ACTIVITY_LABELS_SQL = f"""{REGISTRY_CTES},
+e AS (SELECT row_number() OVER () AS rid, cnpj, {_TOKENS} AS toks FROM est),
+u AS (SELECT rid, unnest(toks) AS codigo, generate_subscripts(toks, 1) AS pos FROM e),
+l AS (SELECT u.rid, list(struct_pack(codigo := u.codigo, descricao := c.descricao) ORDER BY u.pos) AS secundarios
+      FROM u LEFT JOIN {_lookup('cnaes')} c ON c.codigo = u.codigo GROUP BY u.rid)
+SELECT e.cnpj, coalesce(l.secundarios, []::STRUCT(codigo VARCHAR, descricao VARCHAR)[]) AS secundarios
+FROM e LEFT JOIN l ON l.rid = e.rid"""
+
 DEDUPE_FIRST_PER_KEY_SQL = f"""{REGISTRY_CTES}
 SELECT * EXCLUDE (_rn, repeats), repeats FROM (
   SELECT *, row_number() OVER (PARTITION BY cnpj_basico ORDER BY {_nulls_first(L.EMPRESAS_FIELDS)}) AS _rn,
@@ -244,6 +252,57 @@ def _constraints_sql() -> str:
 
 AUDIT_CONSTRAINTS_SQL = _constraints_sql()
 
+def _cd(code: str, desc: str) -> str:
+    return f"struct_pack(codigo := {code}, descricao := {desc})"
+
+
+def _ddmmyyyy(col: str) -> str:
+    return f"strftime({col}, '%d/%m/%Y')"
+
+
+TAX_REGIME_BLOCKS_SQL = f"""{REGISTRY_CTES}, sf AS {SIM_FIRST}
+SELECT r.cnpj_basico,
+  CASE WHEN sf.opcao_simples IS NOT NULL THEN struct_pack(opcao_simples := sf.opcao_simples,
+       data_opcao_simples := sf.data_opcao_simples, data_exclusao_simples := sf.data_exclusao_simples) END AS simples,
+  CASE WHEN sf.opcao_mei IS NOT NULL THEN struct_pack(opcao_mei := sf.opcao_mei,
+       data_opcao_mei := sf.data_opcao_mei, data_exclusao_mei := sf.data_exclusao_mei) END AS mei
+FROM (SELECT DISTINCT cnpj_basico FROM emp) r LEFT JOIN sf ON sf.cnpj_basico = r.cnpj_basico"""
+
+PARTNER_DOCUMENTS_SQL = f"""{REGISTRY_CTES}
+SELECT s.cnpj_basico, s.identificador_socio, s.nome_socio, s.cnpj_cpf_socio,
+  {_cd('s.faixa_etaria', label_sql('s.faixa_etaria', L.FAIXA_ETARIA_LABELS))} AS faixa_etaria,
+  {_ddmmyyyy('s.data_entrada_sociedade')} AS data_entrada_sociedade,
+  {_cd('s.qualificacao_socio', 'q1.descricao')} AS qualificacao_socio,
+  {_cd('s.pais', 'p.descricao')} AS pais,
+  s.representante_legal, s.nome_representante,
+  {_cd('s.qualificacao_representante', 'q2.descricao')} AS qualificacao_representante
+FROM soc s
+LEFT JOIN {_lookup('paises')} p ON p.codigo = s.pais
+LEFT JOIN {_lookup('qualificacoes')} q1 ON q1.codigo = s.qualificacao_socio
+LEFT JOIN {_lookup('qualificacoes')} q2 ON q2.codigo = s.qualificacao_representante"""
+
+COMPANY_BLOCKS_SQL = f"""{REGISTRY_CTES}, ef AS {EMP_FIRST}, sf AS {SIM_FIRST},
+pc AS (SELECT cnpj_basico, count(*) AS n FROM soc GROUP BY cnpj_basico)
+SELECT ef.cnpj_basico, ef.razao_social,
+  {_cd('ef.natureza_juridica', 'n.descricao')} AS natureza_juridica,
+  {_cd('ef.qualificacao_do_responsavel', 'q.descricao')} AS qualificacao,
+  ef.capital_social,
+  {_cd('ef.porte', label_sql('ef.porte', L.PORTE_LABELS))} AS porte,
+  ef.ente_federativo,
+  CASE WHEN sf.opcao_simples IS NOT NULL THEN sf.opcao_simples END AS opcao_simples,
+  CASE WHEN sf.opcao_simples IS NOT NULL THEN {_ddmmyyyy('sf.data_opcao_simples')} END AS data_opcao_simples,
+  CASE WHEN sf.opcao_simples IS NOT NULL THEN {_ddmmyyyy('sf.data_exclusao_simples')} END AS data_exclusao_simples,
+  CASE WHEN sf.opcao_mei IS NOT NULL THEN sf.opcao_mei END AS opcao_mei,
+  CASE WHEN sf.opcao_mei IS NOT NULL THEN {_ddmmyyyy('sf.data_opcao_mei')} END AS data_opcao_mei,
+  CASE WHEN sf.opcao_mei IS NOT NULL THEN {_ddmmyyyy('sf.data_exclusao_mei')} END AS data_exclusao_mei,
+  coalesce(pc.n, 0)::BIGINT AS qtd_socios
+FROM ef
+LEFT JOIN sf ON sf.cnpj_basico = ef.cnpj_basico
+LEFT JOIN pc ON pc.cnpj_basico = ef.cnpj_basico
+LEFT JOIN {_lookup('naturezas')} n ON n.codigo = ef.natureza_juridica
+LEFT JOIN {_lookup('qualificacoes')} q ON q.codigo = ef.qualificacao_do_responsavel
+WHERE ef.cnpj_basico IS NOT NULL"""
+
 # Queries with default parameters whose result the SQL above states.
 REFERENCE_SQL = {
     "load_estabelecimentos": LOAD_ESTABELECIMENTOS_REFERENCE_SQL,
@@ -258,6 +317,7 @@ REFERENCE_SQL = {
     "company_size_labels": COMPANY_SIZE_LABELS_SQL,
     "partner_age_band_labels": PARTNER_AGE_BAND_LABELS_SQL,
     "secondary_activity_lists": SECONDARY_ACTIVITY_LISTS_SQL,
+    "secondary_activity_labels": SECONDARY_ACTIVITY_LABELS_SQL,
     "dedupe_first_per_key": DEDUPE_FIRST_PER_KEY_SQL,
     "sites_with_company": SITES_WITH_COMPANY_SQL,
     "sites_with_tax_options": SITES_WITH_TAX_OPTIONS_SQL,
@@ -265,6 +325,9 @@ REFERENCE_SQL = {
     "describe_company": DESCRIBE_COMPANY_SQL,
     "describe_partners": DESCRIBE_PARTNERS_SQL,
     "count_partners": COUNT_PARTNERS_SQL,
+    "tax_regime_blocks": TAX_REGIME_BLOCKS_SQL,
+    "partner_documents": PARTNER_DOCUMENTS_SQL,
+    "company_blocks": COMPANY_BLOCKS_SQL,
     "nest_partners": NEST_PARTNERS_SQL,
     "search_establishments": SEARCH_ESTABLISHMENTS_SQL,
     "search_page_summary": SEARCH_PAGE_SUMMARY_SQL,

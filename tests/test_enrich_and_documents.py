@@ -109,3 +109,13 @@ def test_ordered_positions_match_row_number_with_a_hot_key(spark):
     w = Window.partitionBy("k").orderBy(F.col("a").asc_nulls_first(), F.col("b").asc_nulls_first())
     want = df.withColumn("pos", F.row_number().over(w)).withColumn("n", F.count(F.lit(1)).over(Window.partitionBy("k")))
     assert sorted(map(tuple, got.collect()), key=repr) == sorted(map(tuple, want.collect()), key=repr)
+
+
+def test_secondary_labels_over_many_buckets(spark):
+    codes = [f"{i:07d}" for i in range(0, 9_000_000, 13_337)]
+    cnaes = spark.createDataFrame([(c, f"d{c}") for c in codes], "codigo string, descricao string")
+    text = ",".join(codes[::7] + ["0000001", "99"])
+    sites = spark.createDataFrame([("1", text)], "cnpj string, cnae_fiscal_secundaria string")
+    (row,) = E.secondary_activity_labels(sites, cnaes).collect()
+    want = [(c, f"d{c}") for c in codes[::7]] + [("0000001", None)]
+    assert [tuple(x) for x in row["secundarios"]] == want
