@@ -260,6 +260,26 @@ def _ddmmyyyy(col: str) -> str:
     return f"strftime({col}, '%d/%m/%Y')"
 
 
+ESTABLISHMENT_DOCUMENTS_SQL = f"""{REGISTRY_CTES},
+e AS (SELECT row_number() OVER () AS rid, *, {_TOKENS} AS toks FROM est),
+u AS (SELECT rid, unnest(toks) AS codigo, generate_subscripts(toks, 1) AS pos FROM e),
+l AS (SELECT u.rid, list(struct_pack(codigo := u.codigo, descricao := c.descricao) ORDER BY u.pos) AS secundarios
+      FROM u LEFT JOIN {_lookup('cnaes')} c ON c.codigo = u.codigo GROUP BY u.rid)
+SELECT e.cnpj, e.matriz_filial, e.nome_fantasia, e.situacao_cadastral, mo.descricao AS situacao_motivo_desc,
+  {_ddmmyyyy('e.data_situacao')} AS data_situacao, {_ddmmyyyy('e.data_inicio')} AS data_abertura,
+  e.situacao_especial, {_ddmmyyyy('e.data_situacao_especial')} AS data_situacao_especial,
+  {_cd('e.cnae_fiscal', 'cp.descricao')} AS cnae_principal,
+  coalesce(l.secundarios, []::STRUCT(codigo VARCHAR, descricao VARCHAR)[]) AS cnae_secundarios,
+  e.tipo_logradouro, e.logradouro, e.numero, e.complemento, e.bairro, e.cep, e.uf, e.municipio,
+  m.descricao AS municipio_desc, e.cidade_exterior, e.pais, p.descricao AS pais_desc,
+  e.ddd_1, e.telefone_1, e.ddd_2, e.telefone_2, e.ddd_fax, e.fax, e.email
+FROM e
+LEFT JOIN l ON l.rid = e.rid
+LEFT JOIN {_lookup('motivos')} mo ON mo.codigo = e.motivo_situacao
+LEFT JOIN {_lookup('cnaes')} cp ON cp.codigo = e.cnae_fiscal
+LEFT JOIN {_lookup('municipios')} m ON m.codigo = e.municipio
+LEFT JOIN {_lookup('paises')} p ON p.codigo = e.pais"""
+
 TAX_REGIME_BLOCKS_SQL = f"""{REGISTRY_CTES}, sf AS {SIM_FIRST}
 SELECT r.cnpj_basico,
   CASE WHEN sf.opcao_simples IS NOT NULL THEN struct_pack(opcao_simples := sf.opcao_simples,
@@ -326,6 +346,7 @@ REFERENCE_SQL = {
     "describe_partners": DESCRIBE_PARTNERS_SQL,
     "count_partners": COUNT_PARTNERS_SQL,
     "tax_regime_blocks": TAX_REGIME_BLOCKS_SQL,
+    "establishment_documents": ESTABLISHMENT_DOCUMENTS_SQL,
     "partner_documents": PARTNER_DOCUMENTS_SQL,
     "company_blocks": COMPANY_BLOCKS_SQL,
     "nest_partners": NEST_PARTNERS_SQL,
