@@ -12,7 +12,8 @@ chunk, and every step is an ordinary shuffle that Spark can repeat after a loss.
 from __future__ import annotations
 
 import struct
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
+from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -92,60 +93,68 @@ def id_order(ids: np.ndarray) -> np.ndarray:
 
 
 class Chunk:
-    """Documents in ascending id order: `ids`, and `docs` as UTF-8 bytes."""
+    """Documents in ascending id order: `ids`, and `docs` as UTF-8 bytes.
 
-    def __init__(self, number: int, ids: np.ndarray, docs: list[bytes]):
-        self.number, self.ids, self.docs = number, ids, docs
+    `rest` holds the other columns of each document as JSON, if they were asked for.
+    """
+
+    def __init__(self, number: int, ids: np.ndarray, docs: list[bytes], rest: list[bytes]):
+        self.number, self.ids, self.docs, self.rest = number, ids, docs, rest
 
     def pack(self) -> bytes:
         head = struct.pack("<Q", len(self.docs))
-        lengths = np.fromiter(map(len, self.docs), np.int64, len(self.docs))
-        return compress(b"".join([head, self.ids.tobytes(), lengths.tobytes(), *self.docs]))
+        lengths = np.fromiter(map(len, chain(self.docs, self.rest)), np.int64, 2 * len(self.docs))
+        return compress(b"".join([head, self.ids.tobytes(), lengths.tobytes(), *self.docs, *self.rest]))
 
     @classmethod
     def unpack(cls, number: int, body: bytes) -> Chunk:
         data = decompress(body)
         n = struct.unpack_from("<Q", data)[0]
         ids = np.frombuffer(data, np.int64, n, 8)
-        ends = 8 + 16 * n + np.cumsum(np.frombuffer(data, np.int64, n, 8 + 8 * n))
-        starts = np.concatenate([[8 + 16 * n], ends[:-1]]) if n else ends
-        return cls(number, ids, [data[a:b] for a, b in zip(starts.tolist(), ends.tolist())])
+        cuts = 8 + 24 * n + np.cumsum([0, *np.frombuffer(data, np.int64, 2 * n, 8 + 8 * n)])
+        parts = [data[a:b] for a, b in pairwise(cuts.tolist())]
+        return cls(number, ids, parts[:n], parts[n:])
 
 
 def pack_documents(
-    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", chunk_bytes: int = CHUNK_BYTES
+    docs: DataFrame, carry: Sequence[str] = (), chunk_bytes: int = CHUNK_BYTES
 ) -> DataFrame:
     """One row per chunk: `chunk`, `n_bytes` and the packed `body`, written once.
 
     A missing text counts as empty and a missing id as the largest one. A
-    document longer than a chunk fills a chunk of its own.
+    document longer than a chunk fills a chunk of its own. The columns in `carry`
+    travel along as JSON.
     """
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         number = TaskContext.get().partitionId() << 32
         ids: list[int] = []
         texts: list[bytes] = []
+        rest: list[bytes] = []
         size = 0
 
         def flush() -> pa.RecordBatch:
             order = sorted(range(len(ids)), key=lambda i: (ids[i], texts[i]))
-            chunk = Chunk(number, np.array([ids[i] for i in order], np.int64), [texts[i] for i in order])
+            ordered = np.array([ids[i] for i in order], np.int64)
+            chunk = Chunk(number, ordered, [texts[i] for i in order], [rest[i] for i in order])
             return pa.RecordBatch.from_pydict({"chunk": [number], "n_bytes": [size], "body": [chunk.pack()]})
 
         for batch in batches:
-            for i, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
+            for i, text, other in zip(*(column.to_pylist() for column in batch.columns)):
                 ids.append(i)
                 texts.append(text)
+                rest.append(other)
                 size += len(text)
                 if size >= chunk_bytes:
                     yield flush()
-                    number, ids, texts, size = number + 1, [], [], 0
+                    number, ids, texts, rest, size = number + 1, [], [], [], 0
         if ids:
             yield flush()
 
     source = docs.select(
-        F.coalesce(F.col(id_col).cast("long"), F.lit(NO_ID)).alias("id"),
-        F.coalesce(F.col(text_col), F.lit("")).cast("binary").alias("text"),
+        F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID)).alias("id"),
+        F.coalesce("text", F.lit("")).cast("binary").alias("text"),
+        (F.to_json(F.struct(*carry)) if carry else F.lit("")).cast("binary").alias("rest"),
     )
     return stage(source.mapInArrow(pack, "chunk long, n_bytes long, body binary"), "chunks")
 

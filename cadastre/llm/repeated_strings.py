@@ -11,7 +11,7 @@ with all of its places, and every place outside the smallest document goes.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -29,7 +29,7 @@ SPAN = LENGTH + STARTS - 1
 #: Never part of UTF-8 text: marks the places outside a document.
 OUTSIDE = 0xFF
 BLOCK_BYTES = 1 << 20
-KEPT = "doc_id long, n_bytes long, n_removed long, n_spans long, kept_text binary"
+KEPT = "doc_id long, n_bytes long, n_removed long, n_spans long, kept_text binary, rest binary"
 _A, _B = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xC2B2AE3D27D4EB4F)
 _ALL = (1 << STARTS) - 1
 _RANDOM = np.random.default_rng(7).integers(0, 1 << 63, SPAN, np.uint64) * np.uint64(2) + np.uint64(1)
@@ -185,7 +185,7 @@ def _powers() -> np.ndarray:
     return np.cumprod(np.concatenate([[1], np.full(SPAN - 1, _A | np.uint64(1))]).astype(np.uint64), dtype=np.uint64)
 
 
-def remove_repeated_strings(docs: DataFrame) -> DataFrame:
+def remove_repeated_strings(docs: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
     """Remove each byte covered by a 50-byte string that also starts in a document
     with a smaller `doc_id`.
 
@@ -193,9 +193,10 @@ def remove_repeated_strings(docs: DataFrame) -> DataFrame:
     Returns one row per document: `doc_id`, `n_bytes`, `n_removed`, `n_spans` (the
     maximal removed runs) and `kept_text`, the remaining UTF-8 bytes. A null text is
     empty, a document with a null id comes after all others, rows that share an id
-    don't remove each other's text, and other columns are ignored.
+    don't remove each other's text. Of the other columns, those named in `carry`
+    follow in a struct `rest`.
     """
-    chunks = C.pack_documents(docs)
+    chunks = C.pack_documents(docs, carry)
     total = chunks.agg(F.sum("n_bytes")).first()[0] or 1
     drop = np.uint64(max(0, 64 - int(total).bit_length() - 3))
     buckets = C.bucket_count(chunks)
@@ -266,13 +267,17 @@ def remove_repeated_strings(docs: DataFrame) -> DataFrame:
                 pa.array(lost, pa.int64()),
                 pa.array(spans, pa.int64()),
                 pa.array(kept, pa.binary()),
+                pa.array(chunk.rest, pa.binary()),
             ],
-            names=["doc_id", "n_bytes", "n_removed", "n_spans", "kept_text"],
+            names=["doc_id", "n_bytes", "n_removed", "n_spans", "kept_text", "rest"],
         )
 
     counts = C.settle(C.each_chunk(chunks, sketch, C.QUESTIONS), C.total_per_key, "anchor-counts")
     masks = C.settle(C.each_answered(chunks, [counts], ask, C.QUESTIONS), _held_before, "repeats")
-    return C.restore_id(C.each_answered(chunks, [counts, masks], remove, KEPT))
+    kept = C.restore_id(C.each_answered(chunks, [counts, masks], remove, KEPT))
+    if not carry:
+        return kept.drop("rest")
+    return kept.withColumn("rest", F.from_json(F.col("rest").cast("string"), docs.select(*carry).schema))
 
 
 def repeated_strings_removed(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -12,13 +12,13 @@ from __future__ import annotations
 
 import unicodedata
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 
 import ahocorasick
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cadastre.llm import chunks as C
@@ -106,6 +106,11 @@ def build_automaton(lexicon: dict[str, float]) -> ahocorasick.Automaton:
     return automaton
 
 
+@lru_cache(maxsize=2)
+def compiled(lexicon: tuple[tuple[str, float], ...]) -> ahocorasick.Automaton:
+    return build_automaton(dict(lexicon))
+
+
 def weigh(automaton: ahocorasick.Automaton, text: str) -> tuple[float, int]:
     """Total weight of the lexicon's matches in a text, and its number of words.
 
@@ -135,22 +140,21 @@ def fit_curve(weight: np.ndarray, words: np.ndarray, toxic: np.ndarray) -> np.nd
     return beta
 
 
-def score_toxicity(docs: DataFrame, labels: DataFrame, max_training: int = MAX_TRAINING) -> DataFrame:
-    """Score every text between 0 and 1; higher means more likely toxic.
+def held_out(doc_id: Column) -> Column:
+    """Documents whose labels are never read: ids with a CRC-32 divisible by 5."""
+    return F.coalesce(F.crc32(doc_id.cast("string").cast("binary")) % 5 == 0, F.lit(False))
+
 
-    `labels` has `doc_id` and `toxic` (0 or 1). Documents whose id has a CRC-32
-    divisible by 5 are held out: their labels are never read. Of the others at most
-    `max_training`, picked by a hash of the id, teach the lexicon. Returns `doc_id`,
-    `held_out`, `score` and `predicted` (1 from a score of 0.5). A null text is empty
-    and scores like a text without matches; without labels of both kinds every
-    score is 0. Rows with null labels or ids teach nothing, repeated rows count as
-    often as they occur, and other columns are ignored.
+def fit_toxicity(docs: DataFrame, labels: DataFrame, max_training: int = MAX_TRAINING) -> Callable[[Column], Column]:
+    """Learn from `labels` (`doc_id`, `toxic` 0 or 1) a function from text to score.
+
+    At most `max_training` labelled documents that aren't held out, picked by a hash
+    of the id, teach the lexicon and the curve. Rows with null labels or ids teach
+    nothing; without labels of both kinds every score is 0.
     """
-    spark = docs.sparkSession
-    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0, F.lit(False))
     chosen = (
-        labels.where(~held_out & F.col("doc_id").isNotNull() & F.col("toxic").isin(0, 1))
-        .select("doc_id", F.col("toxic").cast("int").alias("toxic"))
+        labels.where(~held_out(F.col("doc_id")) & F.col("doc_id").isNotNull() & F.col("toxic").isin(0, 1))
+        .select("doc_id", F.col("toxic").cast("long").alias("toxic"))
         .orderBy(F.xxhash64("doc_id"), "doc_id", "toxic")
         .limit(max_training)
     )
@@ -158,30 +162,39 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, max_training: int = MAX_T
     labelled = C.stage(texts.join(F.broadcast(chosen), "doc_id").select("text", "toxic"), "labelled")
     lexicon = learn_lexicon(labelled)
 
-    def weigh_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        automaton = build_automaton(lexicon)
-        for batch in batches:
-            found = [weigh(automaton, text.as_py()) for text in batch.column(1)]
-            weight, words = ([f[k] for f in found] for k in (0, 1))
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(weight, pa.float64()), pa.array(words, pa.int64())],
-                names=["doc_id", "weight", "words"],
-            )
-
-    schema = "doc_id long, weight double, words long"
-    known = labelled.select(F.col("toxic").cast("long"), "text").mapInArrow(weigh_all, schema).toPandas()
-    beta = np.array([-30.0, 0, 0])
-    if lexicon:
-        beta = fit_curve(known["weight"].to_numpy(), known["words"].to_numpy(), known["doc_id"].to_numpy())
-    a, b, c = map(float, beta)
-    matched = F.when(F.col("weight") > 0, F.log1p("words")).otherwise(0.0)
-    score = 1 / (1 + F.exp(-(a + b * F.log1p("weight") + c * matched)))
-    return (
-        texts.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-        .mapInArrow(weigh_all, schema)
-        .select("doc_id", held_out.alias("held_out"), (score if lexicon else F.lit(0.0)).alias("score"))
-        .withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
-    )
+    @F.arrow_udf("struct<weight: double, words: long>")
+    def matches(texts: pa.Array) -> pa.Array:
+        automaton = compiled(tuple(lexicon.items()))
+        found = [weigh(automaton, text.as_py() or "") for text in texts]
+        weight, words = ([f[k] for f in found] for k in (0, 1))
+        return pa.StructArray.from_arrays([pa.array(weight, pa.float64()), pa.array(words, pa.int64())], ["weight", "words"])
+
+    if not lexicon:
+        return lambda text: F.lit(0.0)
+    known = labelled.select(matches("text").alias("m"), "toxic").select("m.*", "toxic").toPandas()
+    a, b, c = map(float, fit_curve(*(known[name].to_numpy() for name in ("weight", "words", "toxic"))))
+
+    def score(text: Column) -> Column:
+        return F.transform(
+            F.array(matches(text)),
+            lambda m: 1
+            / (1 + F.exp(-(a + b * F.log1p(m["weight"]) + F.when(m["weight"] > 0, c * F.log1p(m["words"])).otherwise(0.0)))),
+        )[0]
+
+    return score
+
+
+def score_toxicity(docs: DataFrame, labels: DataFrame, max_training: int = MAX_TRAINING) -> DataFrame:
+    """Score every text between 0 and 1; higher means more likely toxic.
+
+    Returns `doc_id`, `held_out`, `score` and `predicted` (1 from a score of 0.5). A
+    null text scores like one without matches. Repeated rows and null ids are scored
+    like others; other columns are ignored.
+    """
+    score = fit_toxicity(docs, labels, max_training)
+    return docs.select(
+        "doc_id", held_out(F.col("doc_id")).alias("held_out"), score(F.col("text")).alias("score")
+    ).withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
 
 
 def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
