@@ -29,6 +29,7 @@ SPAN = LENGTH + STARTS - 1
 #: Never part of UTF-8 text: marks the places outside a document.
 OUTSIDE = 0xFF
 BLOCK_BYTES = 1 << 20
+ROWS_AT_ONCE = 1 << 13
 KEPT = "doc_id long, n_bytes long, n_removed long, n_spans long, kept_text binary, rest binary"
 _A, _B = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xC2B2AE3D27D4EB4F)
 _ALL = (1 << STARTS) - 1
@@ -83,13 +84,24 @@ def anchors(text: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]
 def _neighbourhoods(text: np.ndarray, ends: np.ndarray, places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The document of each place and the SPAN bytes around it, OUTSIDE beyond its document."""
     doc = np.searchsorted(ends, places, side="right")
-    low = np.concatenate([[0], ends[:-1]])[doc]
-    at = places[:, None] + np.arange(1 - STARTS, LENGTH, dtype=np.int64)
-    around = text[np.clip(at, 0, len(text) - 1)]
-    around[(at < low[:, None]) | (at >= ends[doc][:, None])] = OUTSIDE
+    padded = np.concatenate([np.full(STARTS - 1, OUTSIDE, np.uint8), text, np.full(LENGTH, OUTSIDE, np.uint8)])
+    around = np.lib.stride_tricks.sliding_window_view(padded, SPAN)[places]
+    first = places - STARTS + 1
+    low, high = np.concatenate([[0], ends[:-1]])[doc] - first, ends[doc] - first
+    cut = np.flatnonzero((low > 0) | (high < SPAN))
+    column = np.arange(SPAN)
+    around[cut] = np.where(
+        (column < low[cut, None]) | (column >= high[cut, None]), np.uint8(OUTSIDE), around[cut]
+    )
     return doc, around
 
 
+def _row_prints(rows: np.ndarray) -> np.ndarray:
+    """One fingerprint per row, a few thousand rows at a time."""
+    parts = [rows[k : k + ROWS_AT_ONCE].astype(np.uint64) @ _RANDOM for k in range(0, len(rows), ROWS_AT_ONCE)]
+    return np.concatenate([*parts, np.zeros(0, np.uint64)])
+
+
 def repeat_intervals(common: list[int], least: int) -> Iterator[tuple[int, int, int]]:
     """Common-prefix intervals (length, first, last) of a suffix array by a stack scan.
 
@@ -140,7 +152,7 @@ def _suffix_array(rows: np.ndarray, picked: np.ndarray) -> tuple[np.ndarray, np.
 
 def _held_before(keys: np.ndarray, docs: np.ndarray, rows: np.ndarray) -> np.ndarray:
     """Rule: bit j is set if the window at byte j of a neighbourhood also starts in a smaller document."""
-    prints = (rows.astype(np.uint64) * _RANDOM).sum(axis=1, dtype=np.uint64)
+    prints = _row_prints(rows)
     order = np.lexsort((docs, prints))
     new = np.ones(len(order), bool)
     new[1:] = prints[order][1:] != prints[order][:-1]
@@ -148,41 +160,67 @@ def _held_before(keys: np.ndarray, docs: np.ndarray, rows: np.ndarray) -> np.nda
     group[order] = np.cumsum(new) - 1
     first = order[new]
     masks = np.zeros(len(first), np.int64)
-    contested = np.bincount(np.unique(keys[first], return_inverse=True)[1])
-    several = np.flatnonzero(contested[np.unique(keys[first], return_inverse=True)[1]] > 1)
-    several = several[np.argsort(keys[first[several]], kind="stable")]
-    if len(several):
-        _mark_repeats(rows[first[several]], docs[first[several]], several, masks)
+    # Only neighbourhoods that differ around the same anchor need comparing.
+    _, anchor, count = np.unique(keys[first], return_inverse=True, return_counts=True)
+    several = np.flatnonzero(count[anchor] > 1)
+    several = several[np.argsort(anchor[several], kind="stable")]
+    turns = np.flatnonzero(np.diff(anchor[several], prepend=-1))
+    at = 0
+    while at < len(several):
+        later = turns[turns >= at + ROWS_AT_ONCE]
+        to = int(later[0]) if len(later) else len(several)
+        part = several[at:to]
+        _mark_repeats(rows[first[part]], docs[first[part]], part, masks)
+        at = to
     return np.where(docs > docs[first][group], _ALL, masks[group])
 
 
+def _window_prints(rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Fingerprints of the STARTS windows of each row, and which lie in one document."""
+    prints, whole = np.empty((len(rows), STARTS), np.uint64), np.empty((len(rows), STARTS), bool)
+    powers = _powers()
+    for k in range(0, len(rows), ROWS_AT_ONCE):
+        part = rows[k : k + ROWS_AT_ONCE]
+        outside = np.cumsum(np.pad(part == OUTSIDE, ((0, 0), (1, 0))), axis=1, dtype=np.int16)
+        whole[k : k + ROWS_AT_ONCE] = outside[:, LENGTH:] == outside[:, :STARTS]
+        sums = np.cumsum(np.pad(part * powers, ((0, 0), (1, 0))), axis=1, dtype=np.uint64)
+        prints[k : k + ROWS_AT_ONCE] = (sums[:, LENGTH:] - sums[:, :STARTS]) * powers[::-1][:STARTS]
+    return prints, whole
+
+
 def _mark_repeats(rows: np.ndarray, docs: np.ndarray, number: np.ndarray, masks: np.ndarray) -> None:
     """Set the bits of windows that a smaller document holds, from the interval tree."""
-    whole = np.cumsum(np.pad(rows == OUTSIDE, ((0, 0), (1, 0))), axis=1)
-    whole = whole[:, LENGTH:] == whole[:, :STARTS]
-    sums = np.cumsum(np.pad(rows.astype(np.uint64) * _powers(), ((0, 0), (1, 0))), axis=1, dtype=np.uint64)
-    prints = (sums[:, LENGTH:] - sums[:, :STARTS]) * _powers()[::-1][:STARTS]
+    prints, whole = _window_prints(rows)
+    # A window that repeats with the same byte before it everywhere is part of a longer
+    # repeat, and so is all that begins with it: neither enters the suffix array.
+    _, first, place, count = np.unique(prints[whole], return_index=True, return_inverse=True, return_counts=True)
+    left = np.concatenate([np.full((len(rows), 1), OUTSIDE, np.uint8), rows[:, : STARTS - 1]], axis=1)[whole]
+    diverse = np.bincount(place, weights=(left != left[first][place]) | (left == OUTSIDE)) > 0
     shared = np.zeros(whole.shape, bool)
-    _, place, count = np.unique(prints[whole], return_inverse=True, return_counts=True)
-    shared[whole] = count[place] > 1
+    shared[whole] = ((count > 1) & diverse)[place]
     row, start, _, common = _suffix_array(rows, shared)
     if not len(row):
         return
     before = np.where(start > 0, rows[row, np.maximum(start - 1, 0)], OUTSIDE)
     turns = np.cumsum(np.concatenate([[0], (before[1:] != before[:-1]) | (before[1:] == OUTSIDE)])).tolist()
-    doc = docs[row]
+    held, starts, owner, at_edge = docs[row].tolist(), start.tolist(), number[row].tolist(), (before == OUTSIDE).tolist()
+    bits: dict[int, int] = {}
     for length, a, b in repeat_intervals(common.tolist(), LENGTH):
-        if turns[a] == turns[b] and before[a] != OUTSIDE:
+        if turns[a] == turns[b] and not at_edge[a]:
             continue
-        held = doc[a : b + 1]
-        later = np.flatnonzero(held > held.min()) + a
-        ends = np.minimum(start[later] + length - LENGTH + 1, STARTS)
-        np.bitwise_or.at(masks, number[row[later]], (1 << ends) - (1 << start[later]))
+        smallest = min(held[a : b + 1])
+        for k in range(a, b + 1):
+            if held[k] > smallest:
+                run = (1 << min(starts[k] + length - LENGTH + 1, STARTS)) - (1 << starts[k])
+                bits[owner[k]] = bits.get(owner[k], 0) | run
+    masks[list(bits)] |= np.fromiter(bits.values(), np.int64, len(bits))
 
 
 def _powers() -> np.ndarray:
     """Powers of an odd number, so that equal windows at any place compare equal."""
-    return np.cumprod(np.concatenate([[1], np.full(SPAN - 1, _A | np.uint64(1))]).astype(np.uint64), dtype=np.uint64)
+    factors = np.full(SPAN, _A | np.uint64(1))
+    factors[0] = 1
+    return np.cumprod(factors, dtype=np.uint64)
 
 
 def remove_repeated_strings(docs: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
@@ -227,7 +265,7 @@ def remove_repeated_strings(docs: DataFrame, carry: Sequence[str] = ()) -> DataF
             rows_.append(rows)
             places_.append(places[keep])
         doc, keys, rows = np.concatenate(docs_), np.concatenate(keys_), np.concatenate(rows_)
-        prints = (rows * _RANDOM).sum(axis=1, dtype=np.uint64)
+        prints = _row_prints(rows)
         order = np.lexsort((doc, prints, keys))
         new = np.ones(len(order), bool)
         new[1:] = (prints[order][1:] != prints[order][:-1]) | (keys[order][1:] != keys[order][:-1])
