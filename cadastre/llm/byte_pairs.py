@@ -35,7 +35,7 @@ def default_tokenizer() -> str:
 
 
 def frequent_words(docs: DataFrame, n: int) -> list[str]:
-    """The `n` most frequent words, by their counts over all documents.
+    """The `n` most frequent words with the space before them, by their counts over all documents.
 
     A word that a batch of documents holds only once isn't counted there: the
     lexicon decides how fast a word is encoded, never into what.
@@ -52,7 +52,7 @@ def frequent_words(docs: DataFrame, n: int) -> list[str]:
 
         for batch in batches:
             for text in batch.column(0):
-                counts.update(_WORD.findall(text.as_py()))
+                counts.update(text.as_py().split())
                 if len(counts) > COUNTED_AT_ONCE:
                     yield flush()
                     counts.clear()
@@ -60,9 +60,10 @@ def frequent_words(docs: DataFrame, n: int) -> list[str]:
 
     counted = docs.where("text is not null").select("text").mapInArrow(count, "word string, n long")
     top = counted.groupBy("word").agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "word").limit(n)
-    return [row.word for row in top.collect()]
+    return [f" {row.word}" for row in top.collect()]
 
 
+@lru_cache(maxsize=1)
 def _word_ids(definition: str, lexicon: bytes) -> PieceIds:
     words = Lexicon(lexicon)
 

@@ -14,7 +14,7 @@ from functools import lru_cache
 import numpy as np
 
 #: Pieces that a worker remembers before it starts afresh; this only bounds memory.
-REMEMBERED = 1_000_000
+REMEMBERED = 1_500_000
 
 
 @lru_cache(maxsize=2)
