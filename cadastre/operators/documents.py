@@ -67,9 +67,12 @@ def _cd(code: str, desc) -> F.Column:
     return F.struct(F.col(code).alias("codigo"), d.alias("descricao"))
 
 
-def establishment_documents(sites: DataFrame, code_lists: dict[str, DataFrame]) -> DataFrame:
+def establishment_documents(
+    sites: DataFrame, code_lists: dict[str, DataFrame], keep: tuple[str, ...] = ()
+) -> DataFrame:
     """The site block of each site row, flat: identification, status,
-    activities, address and contact, with labels and DD/MM/YYYY dates."""
+    activities, address and contact, with labels and DD/MM/YYYY dates, then
+    the site columns named in ``keep``."""
     described = describe_establishment(sites, code_lists)
     labelled = secondary_activity_labels(
         described, code_lists["cnaes"], out_col="cnae_secundarios"
@@ -85,7 +88,7 @@ def establishment_documents(sites: DataFrame, code_lists: dict[str, DataFrame])
         "cnae_secundarios",
         "tipo_logradouro", "logradouro", "numero", "complemento", "bairro", "cep",
         "uf", "municipio", "municipio_desc", "cidade_exterior", "pais", "pais_desc",
-        "ddd_1", "telefone_1", "ddd_2", "telefone_2", "ddd_fax", "fax", "email",
+        "ddd_1", "telefone_1", "ddd_2", "telefone_2", "ddd_fax", "fax", "email", *keep,
     )
 
 
@@ -208,13 +211,15 @@ def company_documents(
     simples: DataFrame,
     socios: DataFrame,
     code_lists: dict[str, DataFrame],
+    keep: tuple[str, ...] = (),
 ) -> DataFrame:
     """Every site row with its company block: the flat document columns
-    (plus ``cnpj_basico``); company columns are NULL without a company row."""
-    site_docs = establishment_documents(sites, code_lists)
+    (plus ``cnpj_basico`` and the site columns named in ``keep``); company
+    columns are NULL without a company row."""
+    site_docs = establishment_documents(sites, code_lists, keep)
     companies = company_blocks(empresas, simples, socios, code_lists)
     return site_docs.join(companies, "cnpj_basico", "left").select(
-        "cnpj_basico", *DOCUMENT_COLUMNS
+        "cnpj_basico", *DOCUMENT_COLUMNS, *keep
     )
 
 

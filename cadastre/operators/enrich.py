@@ -18,11 +18,6 @@ from pyspark.sql import functions as F
 
 from cadastre.functions.cleaning import split_code_list
 
-# Largest code list that is turned into a literal lookup map on the driver.
-# Code lists are fixed in size (hundreds to a few thousand entries); anything
-# larger takes the exploding-join path instead.
-MAX_LITERAL_CODE_LIST = 20_000
-
 
 def first_per_key(df: DataFrame, key: str, count_col: str | None = None) -> DataFrame:
     """One row per ``key`` value: the row that sorts first over all columns
@@ -147,35 +142,14 @@ def secondary_activity_labels(
     """Adds ``out_col``: the site's secondary activity codes, in source order
     with repeats, each as ``struct<codigo, descricao>``.
 
-    The activity list is a fixed code list, so its size is checked and it is
-    turned into a two-level literal map: labelling then stays a narrow
-    projection with no shuffle of the site table. A list over ``MAX_LITERAL_CODE_LIST``
-    entries falls back to exploding the codes and joining them.
+    The activity list is a code list of fixed size. It becomes a two-level
+    literal map, so labelling is a narrow projection with no shuffle of the
+    site table.
     """
-    lookup = code_lookup(cnaes)
-    tokens = split_code_list(source_col)
-    rows = lookup.limit(MAX_LITERAL_CODE_LIST + 1).collect()
-    if len(rows) <= MAX_LITERAL_CODE_LIST:
-        pairs = [(r["codigo"], r["descricao"]) for r in rows if r["codigo"] is not None]
-        describe_code = _bucketed_lookup(pairs)
-        labelled = F.transform(
-            tokens,
-            lambda t: F.struct(t.alias("codigo"), describe_code(t).alias("descricao")),
-        )
-        return sites.withColumn(out_col, labelled)
-    return _secondary_labels_by_join(sites, lookup, tokens, out_col)
-
-
-def _secondary_labels_by_join(sites, lookup, tokens, out_col):
-    with_id = sites.withColumn("_row", F.monotonically_increasing_id())
-    exploded = with_id.select("_row", F.posexplode(tokens).alias("_pos", "codigo"))
-    labelled = exploded.join(lookup, "codigo", "left")
-    lists = labelled.groupBy("_row").agg(
-        F.sort_array(F.collect_list(F.struct("_pos", "codigo", "descricao"))).alias("_l")
-    )
-    joined = with_id.join(lists, "_row", "left")
-    value = F.coalesce(
-        F.transform("_l", lambda e: F.struct(e["codigo"].alias("codigo"), e["descricao"].alias("descricao"))),
-        F.array().cast("array<struct<codigo:string,descricao:string>>"),
+    rows = code_lookup(cnaes).where("codigo is not null").collect()
+    describe_code = _bucketed_lookup([(r["codigo"], r["descricao"]) for r in rows])
+    labelled = F.transform(
+        split_code_list(source_col),
+        lambda t: F.struct(t.alias("codigo"), describe_code(t).alias("descricao")),
     )
-    return joined.withColumn(out_col, value).drop("_row", "_l")
+    return sites.withColumn(out_col, labelled)

@@ -200,24 +200,17 @@ def order_columns(df: DataFrame, first: str = "cnpj") -> list[Column]:
     return [F.col(first).asc_nulls_first()] + [F.col(c).asc_nulls_first() for c in rest]
 
 
-# Largest offset + page size served by a top-k; deeper pages are cut from a
-# range-partitioned sort instead, so no task holds more than its own slice.
-TOP_K_LIMIT = 100_000
-
-
 def paginate(df: DataFrame, page: int = 1, page_size: int = L.DEFAULT_PAGE_SIZE,
-             order: list[Column] | None = None, top_k_limit: int = TOP_K_LIMIT) -> DataFrame:
+             order: list[Column] | None = None) -> DataFrame:
     """Rows ``(page-1)*page_size+1`` onward, at most ``page_size``, in
     ``order`` (default: key then all columns).
 
-    Shallow pages are a top-k (``TakeOrderedAndProject``): each task keeps
-    ``page*page_size`` rows and no full sort happens. Beyond ``top_k_limit``
-    rows the page comes from ``range_page``."""
+    A page is a top-k (``TakeOrderedAndProject``): each task keeps
+    ``page*page_size`` rows and no full sort happens. To read far into a
+    result, call ``range_page``, which bounds the rows of a task."""
     page, page_size = normalize_page(page, page_size)
     order = order if order is not None else order_columns(df)
     offset = (page - 1) * page_size
-    if offset + page_size > top_k_limit:
-        return range_page(df, order, offset, page_size)
     ordered = df.orderBy(*order)
     if offset:
         ordered = ordered.offset(offset)

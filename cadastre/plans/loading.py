@@ -133,10 +133,11 @@ def reload_divergent(
     reloads = {t: 0 for t in L.ALL_TABLES}
     for _ in range(max_rounds):
         loaded = {r["table_name"]: r["rows"] for r in loaded_row_counts(spark, out_dir).collect()}
-        # A table with source records but no loaded version differs too.
+        # A table with source records but no loaded version differs too. One
+        # without a source file in the snapshot keeps its rows.
         divergent = [
             t for t in sorted(set(loaded) | set(src_counts))
-            if t in L.ALL_TABLES and src_counts.get(t, 0) != loaded.get(t)
+            if t in L.ALL_TABLES and t in src_counts and src_counts[t] != loaded.get(t)
         ]
         if not divergent:
             break
@@ -180,6 +181,18 @@ def zip_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     return A.zip_ingest(_parsed(spark, tables_dir, with_records=False))
 
 
+def failed_files(spark: SparkSession, tables_dir: str, snapshot: str | None = None) -> DataFrame:
+    """Archives of a snapshot (default the newest) that a load can't read, with the reason."""
+    configure(spark)
+    landed = read_landed(spark, tables_dir)
+    manifest, _ = snapshot_manifest(landed, snapshot)
+    parsed = LD.parse_landed(landed, with_records=False, manifest=manifest)
+    failed = LD.source_rows(parsed).where(F.col("status") == "failed").select("path").distinct()
+    reason = F.lit("the archive is damaged or incomplete: its members can't be read")
+    files = manifest.select("path", "snapshot", "table_name").join(landed.select("path", "length"), "path")
+    return files.join(failed, "path", "left_semi").withColumn("reason", reason)
+
+
 def csv_encoding_fallback(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Chosen encoding and accent counts per dump file or member."""
     return A.csv_encoding_fallback(_parsed(spark, tables_dir))

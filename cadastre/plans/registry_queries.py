@@ -2,13 +2,13 @@
 raw table (``<tables_dir>/<name>.parquet``).
 
 Each job takes ``(spark, tables_dir, ...parameters)`` and returns a lazy
-DataFrame; nothing runs until the caller acts on it, except the small, size
-checked collection of the activity code list used for labelling.
+DataFrame; nothing runs until the caller acts on it, except the collection of
+the activity code list used for labelling and the page of a company search.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cadastre import layouts as L
@@ -16,7 +16,7 @@ from cadastre.functions.labels import faixa_etaria_label, porte_label
 from cadastre.operators import documents as D
 from cadastre.operators import enrich as E
 from cadastre.operators import search as S
-from cadastre.session import configure
+from cadastre.session import configure, work_dir
 from cadastre.sources.registry import Registry
 
 
@@ -231,6 +231,15 @@ def search_establishments(
     return S.flat_site_rows(S.paginate(est.where(filters.predicate()), page, page_size))
 
 
+def filtered_establishments(
+    spark: SparkSession, tables_dir: str, *, cnpj=None, uf=None, municipio=None,
+    cnae_fiscal=None, situacao_cadastral=None, matriz_filial=None, q=None,
+) -> DataFrame:
+    """All flat site rows passing the filters of ``search_establishments``, in no order."""
+    filters = S.SiteFilters(cnpj, uf, municipio, cnae_fiscal, situacao_cadastral, matriz_filial, q)
+    return S.flat_site_rows(_registry(spark, tables_dir).estabelecimentos.where(filters.predicate()))
+
+
 def search_page_summary(
     spark: SparkSession, tables_dir: str, *, cnpj=None, uf=None, municipio=None,
     cnae_fiscal=None, situacao_cadastral=None, matriz_filial=None, q=None,
@@ -431,7 +440,7 @@ def cities_with_sites_in_state(spark: SparkSession, tables_dir: str, uf: str) ->
     r = _registry(spark, tables_dir)
     sites = r.estabelecimentos.where(F.col("uf") == F.lit(uf)).select(F.col("municipio").alias("codigo"))
     cities = E.code_lookup(r.code_list("municipios"))
-    return cities.join(sites, "codigo", "left_semi")
+    return cities.join(sites.distinct(), "codigo", "left_semi")
 
 
 # ---------------------------------------------------------------------------
@@ -499,12 +508,17 @@ def search_companies(
     r = _registry(spark, tables_dir)
     sites = _company_search_sites(r, filters)
     page_rows = S.paginate(sites.select(*S.SITE_COLUMNS), page, page_size)
+    # The page has at most a thousand rows: number them in page order and keep
+    # them, so that every join below reads the page instead of finding it again.
+    work_dir(spark)
+    place = F.row_number().over(Window.orderBy(*S.order_columns(page_rows)))
+    page_rows = page_rows.withColumn("_place", place).checkpoint()
     roots = page_rows.select("cnpj_basico").distinct()
     emp = r.empresas.join(roots, "cnpj_basico", "left_semi")
     sim = r.simples.join(roots, "cnpj_basico", "left_semi")
     soc = r.socios.join(roots, "cnpj_basico", "left_semi")
-    docs = D.company_documents(page_rows, emp, sim, soc, r.code_lists)
-    return docs.select(*D.DOCUMENT_COLUMNS).orderBy("cnpj")
+    docs = D.company_documents(page_rows, emp, sim, soc, r.code_lists, keep=("_place",))
+    return docs.orderBy("_place").select(*D.DOCUMENT_COLUMNS)
 
 
 def search_companies_total(spark: SparkSession, tables_dir: str, **filters) -> DataFrame:

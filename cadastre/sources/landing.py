@@ -17,6 +17,7 @@ import codecs
 import csv
 import datetime as dt
 import io
+import sys
 import zipfile
 from collections.abc import Iterator
 
@@ -181,7 +182,7 @@ def iter_records(stream, encoding: str) -> Iterator[list[str]]:
     """Records of a ``;``-separated, ``"``-quoted dump: quoted separators and
     line breaks are literal, ``""`` is a quote, a backslash is an ordinary
     character; empty lines are not records."""
-    csv.field_size_limit(1 << 30)
+    csv.field_size_limit(sys.maxsize)
     text = io.TextIOWrapper(stream, encoding=encoding, newline="")
     reader = csv.reader(
         text, delimiter=";", quotechar='"', doublequote=True, escapechar=None,

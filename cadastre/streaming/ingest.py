@@ -56,7 +56,8 @@ def process_batch(spark: SparkSession, batch: DataFrame, batch_id: int, out_dir:
     """Parse, load and report one micro-batch of landed files, idempotently."""
     out_dir = out_dir.rstrip("/")
     staging = f"{out_dir}/_staging/batch={batch_id}"
-    manifest = LD.landed_manifest(batch)
+    # A file whose name tells no table is ignored whole, as its status row says.
+    manifest = LD.landed_manifest(batch).where(F.col("table_name").isNotNull())
     LD.parse_landed(batch, manifest=manifest).write.mode("overwrite").parquet(staging)
     staged = spark.read.parquet(staging)
     snapshots = manifest.select("path", "snapshot")

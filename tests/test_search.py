@@ -72,6 +72,6 @@ def test_deep_pages_match_top_k(spark):
     df = df.unionByName(df.limit(20))
     for page in (1, 3, 6, 26):
         shallow = [tuple(r) for r in S.paginate(df, page, 20).collect()]
-        deep = [tuple(r) for r in S.paginate(df, page, 20, top_k_limit=0).collect()]
+        deep = [tuple(r) for r in S.range_page(df, S.order_columns(df), 20 * (page - 1), 20).collect()]
         assert deep == shallow
-    assert S.paginate(df, 40, 20, top_k_limit=0).count() == 0
+    assert S.range_page(df, S.order_columns(df), 780, 20).count() == 0
