@@ -24,7 +24,7 @@ NEIGHBOURS = 24
 SLICE = 1024
 
 
-def _unit_rows(column: pa.ChunkedArray | pa.Array) -> np.ndarray:
+def _rows(column: pa.ChunkedArray | pa.Array) -> np.ndarray:
     if isinstance(column, pa.ChunkedArray):
         column = column.combine_chunks()
     return np.asarray(column.flatten(), np.float64).reshape(len(column), -1)
@@ -55,26 +55,22 @@ def linked_vectors(
     """
     values = F.col("embedding").cast("array<double>")
     largest = F.array_max(F.transform("v", F.abs))
-    scaled = F.transform("v", lambda x: x / largest)
-    norm = F.sqrt(F.aggregate(scaled, F.lit(0.0), lambda s, x: s + x * x))
     usable = F.col("vec_id").isNotNull() & (largest > 0) & F.forall(
         "v", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf"))
     )
     read = vectors.select(F.col("vec_id").cast("long").alias("vec_id"), values.alias("v"))
-    units = (
-        read.where(usable)
-        .withColumn("norm", norm)
-        .select("vec_id", F.size("v").alias("size"), F.transform(scaled, lambda x: x / F.col("norm")).alias("v"))
-    )
+    units = read.where(usable).select("vec_id", F.size("v").alias("size"), "v")
 
     def project(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in _runs(batch.column(1).to_numpy()):
                 rows = batch.slice(part.start, part.stop - part.start)
-                unit = _unit_rows(rows.column(2))
+                unit = _rows(rows.column(2))
+                unit = unit / np.abs(unit).max(axis=1, keepdims=True)
+                unit /= np.linalg.norm(unit, axis=1, keepdims=True)
                 words = np.stack([_hash_bits(unit, seed) for seed in range(passes)], axis=1)
                 yield pa.RecordBatch.from_arrays(
-                    [*rows.columns, pa.array(words.tolist(), pa.list_(pa.int64()))], names=["vec_id", "size", "v", "words"]
+                    [*rows.columns[:2], pa.array(list(unit)), pa.array(words.tolist(), pa.list_(pa.int64()))], names=["vec_id", "size", "v", "words"]
                 )
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -86,7 +82,7 @@ def linked_vectors(
             tail = table.slice(max(0, len(table) - neighbours))
             ids = table["vec_id"].to_numpy()
             for part in _runs(table["size"].to_numpy()):
-                rows = _unit_rows(table["v"].slice(part.start, part.stop - part.start))
+                rows = _rows(table["v"].slice(part.start, part.stop - part.start))
                 a, b = [], []
                 for step in range(1, min(neighbours, len(rows) - 1) + 1):
                     near = np.flatnonzero(np.einsum("ij,ij->i", rows[:-step], rows[step:]) >= min_cosine)
@@ -129,7 +125,7 @@ def linked_vectors(
         ids, mine = table["vec_id"].to_numpy(), table["own"].to_numpy() == table["slice"].to_numpy()
         out_ids, out_links = [], []
         for a, b in zip(cuts, cuts[1:]):
-            rows, asked = _unit_rows(table["v"].slice(a, b - a)), np.flatnonzero(mine[a:b])
+            rows, asked = _rows(table["v"].slice(a, b - a)), np.flatnonzero(mine[a:b])
             near = np.zeros(len(asked), np.int64)
             for k in range(0, len(rows), SLICE):
                 near += (rows[asked] @ rows[k : k + SLICE].T >= min_cosine).sum(axis=1)
