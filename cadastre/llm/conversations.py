@@ -14,6 +14,8 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cadastre.llm.chunks import stage
+
 
 class Turn(NamedTuple):
     open: str
@@ -118,10 +120,12 @@ def format_conversations(turns: DataFrame, template: dict[str, Turn] = TEMPLATE)
         .select(
             "conv_id",
             F.array_join(F.transform("pieces", lambda p: p["text"]), "").alias("formatted"),
-            F.transform(
+            # Zipped, so that the ends are computed once and not for every piece.
+            F.zip_with(
                 "pieces",
-                lambda p, i: F.struct(
-                    F.get("ends", i).alias("start"), F.length(p["text"]).alias("length"), p["loss"].alias("loss")
+                F.slice("ends", 1, F.size("pieces")),
+                lambda p, start: F.struct(
+                    start.alias("start"), F.length(p["text"]).alias("length"), p["loss"].alias("loss")
                 ),
             ).alias("segments"),
             (state != "wrong").alias("in_order"),
@@ -162,8 +166,8 @@ def loss_text(template: dict[str, Turn] = TEMPLATE) -> Column:
 
 
 def conversation_digests(turns: DataFrame) -> DataFrame:
-    """Digests of what a reader gets back from each formatted conversation."""
-    back = format_conversations(turns).select(
+    """Digests of what a reader gets back from each formatted conversation, once written."""
+    back = stage(format_conversations(turns), "conversations").select(
         "conv_id",
         "in_order",
         F.length("formatted").cast("long").alias("formatted_chars"),
