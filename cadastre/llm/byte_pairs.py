@@ -10,6 +10,7 @@ from __future__ import annotations
 import json
 import os
 import re
+from array import array
 from collections import Counter
 from collections.abc import Iterator
 from functools import lru_cache
@@ -21,7 +22,7 @@ from pyspark.sql import functions as F
 
 from cadastre.llm import chunks as C
 from cadastre.llm.lexicon import Lexicon, build
-from cadastre.llm.pieces import PieceIds, encode_pieces, groups
+from cadastre.llm.pieces import PieceIds, byte_names, encode_pieces, gather, groups
 
 LEXICON_WORDS = 1 << 16
 #: Unicode white space. A word keeps the white space before it.
@@ -63,13 +64,45 @@ def frequent_words(docs: DataFrame, n: int) -> list[str]:
     return [f" {row.word}" for row in top.collect()]
 
 
+#: How byte-level tokenizers without a pattern of their own split a text.
+SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+
+
+def merge_table(definition: str):
+    """The merges of a plain byte-level tokenizer by rank, or None if its definition asks for more."""
+    import tiktoken
+
+    steps = json.loads(definition)
+    model, split = steps["model"], steps["pre_tokenizer"] or {}
+    vocabulary = model["vocab"]
+    merges = [m.split(" ") if isinstance(m, str) else m for m in model["merges"]]
+    plain = (
+        steps["normalizer"] is None
+        and split.get("type") == "ByteLevel"
+        and split["use_regex"]
+        and not split["add_prefix_space"]
+        and sorted(vocabulary[name] for name in byte_names()) == list(range(256))
+        and all(vocabulary[a + b] == 256 + rank for rank, (a, b) in enumerate(merges))
+    )
+    if not plain:
+        return None
+    ranks = {token: i for i, token in enumerate(token_bytes(definition)[: 256 + len(merges)])}
+    return tiktoken.Encoding("merges", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
+
+
 @lru_cache(maxsize=1)
 def _word_ids(definition: str, lexicon: bytes) -> PieceIds:
-    words = Lexicon(lexicon)
+    words, merges = Lexicon(lexicon), merge_table(definition)
+    special = re.compile("|".join(re.escape(t["content"]) for t in json.loads(definition)["added_tokens"]) or "(?!)")
+
+    def merge(unseen: list[str]) -> list[bytes]:
+        if merges is None or special.search("\n".join(unseen)):
+            return encode_pieces(definition, unseen)
+        return [array("I", merges.encode_ordinary(w)).tobytes() for w in unseen]
 
-    def encode(new: list[str]) -> list[list[int]]:
+    def encode(new: list[str]) -> list[bytes]:
         places = words.find([w.encode() for w in new]).tolist()
-        merged = iter(encode_pieces(definition, [w for w, at in zip(new, places) if at < 0]))
+        merged = iter(merge([w for w, at in zip(new, places) if at < 0]))
         return [words.ids_of(at) if at >= 0 else next(merged) for at in places]
 
     return PieceIds(encode)
@@ -111,9 +144,7 @@ def encode_documents(
 def token_bytes(definition: str) -> list[bytes]:
     """The bytes that each id stands for."""
     model = json.loads(definition)
-    plain = [*range(33, 127), *range(161, 173), *range(174, 256)]
-    rest = [b for b in range(256) if b not in plain]
-    byte_of = {chr(b): b for b in plain} | {chr(256 + k): b for k, b in enumerate(rest)}
+    byte_of = {name: b for b, name in enumerate(byte_names())}
     vocabulary = model["model"]["vocab"]
     out = [b""] * (max([*vocabulary.values(), *(t["id"] for t in model["added_tokens"])]) + 1)
     for token, i in vocabulary.items():
@@ -123,31 +154,42 @@ def token_bytes(definition: str) -> list[bytes]:
     return out
 
 
-def decode_ids(definition: str, ids: list[int]) -> str:
-    """The text of a list of ids; bytes that aren't UTF-8 become U+FFFD."""
-    return b"".join(map(token_bytes(definition).__getitem__, ids)).decode("utf-8", "replace")
+def spelling(words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """All words in one array, and where each ends, for `gather`."""
+    return np.frombuffer(b"".join(words), np.uint8), np.cumsum([0, *map(len, words)])
+
+
+def spell(words: tuple[np.ndarray, np.ndarray], ids: np.ndarray, cuts: np.ndarray) -> list[bytes]:
+    """The words of these ids joined, cut after so many ids each."""
+    spelled, lengths = gather(*words, ids)
+    ends = np.cumsum([0, *lengths])[np.concatenate([[0], cuts])].tolist()
+    whole = spelled.tobytes()
+    return [whole[a:b] for a, b in zip(ends[:-1], ends[1:])]
 
 
 def decode_documents(encoded: DataFrame, tokenizer: str | None = None) -> DataFrame:
     """Turn `ids`, as `encode_documents` returns them, back into `text`.
 
-    Adds `ids_text`, the decimal ids joined by commas. Null ids are an empty text.
+    Adds `ids_text`, the decimal ids joined by commas. Null ids are an empty text;
+    bytes that aren't UTF-8 become U+FFFD.
     """
     with open(tokenizer or default_tokenizer(), encoding="utf-8") as file:
         shared = encoded.sparkSession.sparkContext.broadcast(file.read())
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        decimal = [str(i) for i in range(len(token_bytes(shared.value)))]
+        tokens = token_bytes(shared.value)
+        texts, decimals = spelling(tokens), spelling([b"%d," % i for i in range(len(tokens))])
         for batch in batches:
             packed = [ids or b"" for ids in batch.column(2).to_pylist()]
             for a, b in groups(packed):
-                ids = [np.frombuffer(x, "<u4").tolist() for x in packed[a:b]]
+                ids = np.frombuffer(b"".join(packed[a:b]), "<u4")
+                cuts = np.cumsum([len(x) // 4 for x in packed[a:b]])
                 yield pa.RecordBatch.from_arrays(
                     [
                         batch.column(0)[a:b],
                         batch.column(1)[a:b],
-                        pa.array([",".join(map(decimal.__getitem__, x)) for x in ids], pa.string()),
-                        pa.array([decode_ids(shared.value, x) for x in ids], pa.string()),
+                        pa.array([x[:-1].decode() for x in spell(decimals, ids, cuts)], pa.string()),
+                        pa.array([x.decode("utf-8", "replace") for x in spell(texts, ids, cuts)], pa.string()),
                     ],
                     names=["doc_id", "n_tokens", "ids_text", "text"],
                 )

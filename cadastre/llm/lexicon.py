@@ -16,8 +16,8 @@ import numpy as np
 _MAGIC = 4
 
 
-def build(words: list[bytes], ids: list[list[int]]) -> bytes:
-    """Compile distinct non-empty words with their ids."""
+def build(words: list[bytes], ids: list[bytes]) -> bytes:
+    """Compile distinct non-empty words with their ids, packed as 32-bit numbers."""
     order = sorted(range(len(words)), key=words.__getitem__)
     # A state is [is_word, {byte: state number}]; states are final once registered.
     finished: list[tuple[bool, tuple[tuple[int, int], ...]]] = []
@@ -57,8 +57,8 @@ def build(words: list[bytes], ids: list[list[int]]) -> bytes:
             before += below[target]
         below[number] = before
     table = np.array(arcs, np.int64).reshape(-1, 3)
-    lengths = np.array([len(ids[i]) for i in order], np.int64)
-    flat = np.array([x for i in order for x in ids[i]], np.int64)
+    lengths = np.array([len(ids[i]) // 4 for i in order], np.int64)
+    flat = np.frombuffer(b"".join(ids[i] for i in order), np.uint32).astype(np.int64)
     parts = [table.T.reshape(-1), np.array([x[0] for x in finished], np.int64), np.cumsum([0, *lengths]), flat]
     head = np.array([len(table), len(finished), len(order), len(flat)], np.int64)
     return np.concatenate([head, *parts]).astype("<i8").tobytes()
@@ -97,5 +97,5 @@ class Lexicon:
             alive, depth = alive[there], depth + 1
         return np.where((state >= 0) & (self.is_word[state] > 0), place, -1)
 
-    def ids_of(self, place: int) -> list[int]:
-        return self.ids[self.ends[place] : self.ends[place + 1]].tolist()
+    def ids_of(self, place: int) -> bytes:
+        return self.ids[self.ends[place] : self.ends[place + 1]].astype(np.uint32).tobytes()

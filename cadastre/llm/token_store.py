@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cadastre.llm import chunks as C
-from cadastre.llm.pieces import PieceIds, encode_pieces, groups
+from cadastre.llm.pieces import LowerCaseWords, PieceIds, groups
 from cadastre.session import scratch_path
 
 END_ID = 1
@@ -95,7 +95,8 @@ def default_tokenizer() -> str:
 @lru_cache(maxsize=1)
 def _word_ids(definition: str) -> PieceIds:
     """Ids of the words seen so far, kept from task to task."""
-    return PieceIds(lambda new: encode_pieces(definition, [w.decode() for w in new]))
+    encode = LowerCaseWords(definition)
+    return PieceIds(lambda new: encode([w.decode() for w in new]))
 
 
 def write_token_store(docs: DataFrame, path: str, tokenizer: str | None = None, end_id: int = END_ID) -> None:

@@ -10,7 +10,17 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from cadastre.llm import benchmark_leaks, conversations, fingerprints, language_model, lexicon, token_store, toxicity
+from cadastre.llm import (
+    benchmark_leaks,
+    byte_pairs,
+    conversations,
+    fingerprints,
+    language_model,
+    lexicon,
+    pieces,
+    token_store,
+    toxicity,
+)
 from cadastre.llm.byte_pairs import decode_documents, encode_documents
 from cadastre.llm.vectors import linked_vectors
 
@@ -50,6 +60,25 @@ def test_token_store_reads_back_in_order(spark, documents, tmp_path):
         start += len(ids)
 
 
+def test_single_words_get_the_ids_of_all_steps():
+    # Made up: case, accents (also as marks of their own), letters of other scripts, digits and control strings.
+    words = ["Cat", "cat.", "ÉTÉ,", "e\u0301t", "J\u030c", "İst", "ŉ", "Ÿ.", "it's.", "a.,", "ΣΑΣ", "x1.", "ß", "ª", "Å", "<|endoftext|>"]
+    words += [a + b for a in ("Thou", "ñandÚ", "LONG" * 40, "ǅ", "ȺȾ", "ɏ") for b in ("", ".", ",", "!", "..")]
+    for name in ("word_bpe_49k.json", "byte_bpe_50k.json"):
+        definition = tokenizer(name).to_str()
+        assert pieces.LowerCaseWords(definition)(words) == pieces.encode_pieces(definition, words)
+    assert pieces.LowerCaseWords(tokenizer("word_bpe_49k.json").to_str()).direct
+
+
+def test_merge_table_equals_the_tokenizer():
+    definition = tokenizer("byte_bpe_50k.json").to_str()
+    merges, draw = byte_pairs.merge_table(definition), random.Random(5)
+    words = ["".join(draw.choices(" aeinorsthdlçé.'!0中\n", k=draw.randint(1, 30))) for _ in range(20_000)]
+    found = [np.uint32(merges.encode_ordinary(w)).tobytes() for w in words]
+    assert found == pieces.encode_pieces(definition, words)
+    assert byte_pairs.merge_table(tokenizer("word_bpe_49k.json").to_str()) is None
+
+
 def test_direct_codes_give_any_token():
     ids = np.array([0, 255, 256, 49407, 1 << 31, 7] * 400, np.uint32)
     codes = token_store.DirectCodes(token_store.encode(ids))
@@ -58,9 +87,9 @@ def test_direct_codes_give_any_token():
 
 def test_lexicon_finds_its_words_only():
     words = [b"tap", b"taps", b"top", b"tops", "é".encode()]
-    compiled = lexicon.Lexicon(lexicon.build(words, [[i, i] for i in range(5)]))
+    compiled = lexicon.Lexicon(lexicon.build(words, [np.uint32([i, i]).tobytes() for i in range(5)]))
     places = compiled.find([*words, b"ta", b"tapss", b"x"])
-    assert [compiled.ids_of(p) for p in places[:5]] == [[i, i] for i in range(5)]
+    assert [np.frombuffer(compiled.ids_of(p), np.uint32).tolist() for p in places[:5]] == [[i, i] for i in range(5)]
     assert places[5:].tolist() == [-1, -1, -1]
     assert len(compiled.is_word) == 6  # "p" and "ps" are shared by tap(s) and top(s)
 
