@@ -30,50 +30,32 @@ def expected_width(table: str | Column = "table_name") -> Column:
     return out.cast("int")
 
 
-def readable_sources(parsed: DataFrame) -> DataFrame:
-    """Source rows of readable, table-routed files and members."""
-    return source_rows(parsed).where((F.col("status") == "ok") & F.col("table_name").isNotNull())
-
-
 def _count_chars(text: Column, char_class: str) -> Column:
     return F.coalesce(F.length(F.regexp_replace(text, f"[^{char_class[1:-1]}]", "")), F.lit(0))
 
 
-def _per_source_records(parsed: DataFrame) -> DataFrame:
-    """Per source: records, shape counts and accent counts, from the record rows."""
-    recs = record_rows(parsed)
+def _sources_with_records(parsed: DataFrame) -> DataFrame:
+    """Readable, table-routed sources with the counts of their records.
+
+    A source's own row and its records meet in one aggregate, so every file is
+    parsed once. The source's row has no fields and adds nothing to the counts."""
     width = expected_width()
+    found = F.col("n_fields")
     text = F.concat_ws("", F.col("fields"))
-    return recs.groupBy("path", "member").agg(
-        F.count(F.lit(1)).alias("records"),
-        F.count_if(F.col("n_fields") == width).alias("exact"),
-        F.count_if(F.col("n_fields") < width).alias("too_few"),
-        F.count_if(F.col("n_fields") > width).alias("too_many"),
-        F.count_if(
-            (F.col("n_fields") >= width) & (F.col("n_fields") <= F.floor(width * 11 / 10))
-        ).alias("tolerant_valid"),
+    return parsed.where((F.col("status") == "ok") & F.col("table_name").isNotNull()).groupBy(
+        "path", "member", "table_name"
+    ).agg(
+        *[F.max(c).alias(c) for c in ("encoding", "utf8_ok", "cp1252_ok")],
+        F.count("record_number").alias("records"),
+        F.count_if(found == width).alias("exact"),
+        F.count_if(found < width).alias("too_few"),
+        F.count_if(found > width).alias("too_many"),
+        F.count_if((found >= width) & (found <= F.floor(width * 11 / 10))).alias("tolerant_valid"),
         F.sum(_count_chars(text, ACCENT_CLASS)).alias("accented_chars"),
         F.sum(_count_chars(text, f"[{REPLACEMENT_CHAR}]")).alias("replacement_chars"),
     )
 
 
-def _sources_with_records(parsed: DataFrame) -> DataFrame:
-    """Readable sources joined to their record aggregates (zeros when empty).
-
-    Both sides are keyed by (path, member) and are one row per source."""
-    sources = readable_sources(parsed)
-    stats = _per_source_records(parsed)
-    joined = sources.join(
-        stats,
-        (sources["path"] == stats["path"]) & sources["member"].eqNullSafe(stats["member"]),
-        "left",
-    ).select(sources["*"], *[stats[c] for c in stats.columns if c not in ("path", "member")])
-    zero = F.lit(0).cast("bigint")
-    for c in ("records", "exact", "too_few", "too_many", "tolerant_valid", "accented_chars", "replacement_chars"):
-        joined = joined.withColumn(c, F.coalesce(F.col(c).cast("bigint"), zero))
-    return joined
-
-
 def zip_ingest(parsed: DataFrame) -> DataFrame:
     """One row per archive member or plain file of the manifest; one failed
     row per unreadable archive."""

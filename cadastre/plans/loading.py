@@ -36,17 +36,17 @@ def newest_snapshot(landed: DataFrame) -> str | None:
     return LD.newest_snapshot(landed).first()["snapshot"]
 
 
-def snapshot_manifest(landed: DataFrame, snapshot: str | None) -> tuple[DataFrame, str | None]:
+def snapshot_files(landed: DataFrame, snapshot: str | None) -> tuple[DataFrame, str | None]:
+    """The landed files of a snapshot (default the newest), and its month."""
     snapshot = snapshot or newest_snapshot(landed)
-    manifest = LD.landed_manifest(landed).where(F.col("snapshot") == F.lit(snapshot))
-    return manifest, snapshot
+    return LD.landed_files(landed).where(F.col("snapshot") == F.lit(snapshot)), snapshot
 
 
 def stage_records(spark: SparkSession, landed: DataFrame, snapshot: str | None = None) -> tuple[DataFrame, str]:
     """Parse a snapshot's files once and write the result to a staging table
     partitioned by table; returns it read back, and the snapshot."""
-    manifest, snapshot = snapshot_manifest(landed, snapshot)
-    parsed = LD.parse_landed(landed, manifest=manifest)
+    files, snapshot = snapshot_files(landed, snapshot)
+    parsed = LD.parse_landed(files)
     path = scratch_path(spark, f"staging-{snapshot}")
     parsed.write.mode("errorifexists").partitionBy("table_name").parquet(path)
     return spark.read.parquet(path), snapshot
@@ -171,26 +171,25 @@ def landing_status(spark: SparkSession, tables_dir: str) -> DataFrame:
     return LD.landing_status(read_landed(spark, tables_dir))
 
 
-def _parsed(spark, tables_dir, with_records=True):
+def _parsed(spark, tables_dir, tables=L.ALL_TABLES):
     configure(spark)
-    return LD.parse_landed(read_landed(spark, tables_dir), with_records=with_records)
+    return LD.parse_landed(LD.landed_files(read_landed(spark, tables_dir)), tables)
 
 
 def zip_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Archive members and plain files routed to tables; failed archives reported."""
-    return A.zip_ingest(_parsed(spark, tables_dir, with_records=False))
+    return A.zip_ingest(_parsed(spark, tables_dir, tables=()))
 
 
 def failed_files(spark: SparkSession, tables_dir: str, snapshot: str | None = None) -> DataFrame:
     """Archives of a snapshot (default the newest) that a load can't read, with the reason."""
     configure(spark)
     landed = read_landed(spark, tables_dir)
-    manifest, _ = snapshot_manifest(landed, snapshot)
-    parsed = LD.parse_landed(landed, with_records=False, manifest=manifest)
-    failed = LD.source_rows(parsed).where(F.col("status") == "failed").select("path").distinct()
+    files, _ = snapshot_files(landed, snapshot)
+    failed = LD.source_rows(LD.parse_landed(files, tables=())).where(F.col("status") == "failed").select("path").distinct()
     reason = F.lit("the archive is damaged or incomplete: its members can't be read")
-    files = manifest.select("path", "snapshot", "table_name").join(landed.select("path", "length"), "path")
-    return files.join(failed, "path", "left_semi").withColumn("reason", reason)
+    listed = files.select("path", "snapshot", "table_name").join(landed.select("path", "length"), "path")
+    return listed.join(failed, "path", "left_semi").withColumn("reason", reason)
 
 
 def csv_encoding_fallback(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -231,21 +230,17 @@ def csv_ragged_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
 def count_logical_records(spark: SparkSession, tables_dir: str, snapshot: str | None = None) -> DataFrame:
     """Files and logical records per table of one snapshot (default newest)."""
     configure(spark)
-    landed = read_landed(spark, tables_dir)
-    manifest, _ = snapshot_manifest(landed, snapshot)
-    return A.count_logical_records(LD.parse_landed(landed, manifest=manifest))
+    files, _ = snapshot_files(read_landed(spark, tables_dir), snapshot)
+    return A.count_logical_records(LD.parse_landed(files))
 
 
 def csv_scan(spark: SparkSession, tables_dir: str, snapshot: str | None = None,
              table: str = "estabelecimentos") -> DataFrame:
     """Raw positional records of one table's dump shards in a snapshot."""
     configure(spark)
-    landed = read_landed(spark, tables_dir)
-    manifest, _ = snapshot_manifest(landed, snapshot)
-    manifest = manifest.where(
-        (F.col("table_name") == table) | (F.col("kind") == "zip")
-    )
-    records = LD.record_rows(LD.parse_landed(landed, manifest=manifest))
+    files, _ = snapshot_files(read_landed(spark, tables_dir), snapshot)
+    files = files.where((F.col("table_name") == table) | (F.col("kind") == "zip"))
+    records = LD.record_rows(LD.parse_landed(files, tables=(table,)))
     return LD.positional(records, table, keep=(LD.source_label().alias("source"),))
 
 

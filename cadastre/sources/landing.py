@@ -57,12 +57,13 @@ def snapshot_of(path: str | Column = "path") -> Column:
     return F.when(s != "", s)
 
 
-def landed_manifest(landed: DataFrame) -> DataFrame:
-    """Visible, non-empty landed files with name, snapshot, kind and table."""
+def landed_files(landed: DataFrame) -> DataFrame:
+    """Visible, non-empty landed files with name, snapshot, kind, table and content.
+
+    The content is read only where a later step uses it."""
     name = file_name("path")
     return (
-        landed.select("path", "length")
-        .where(~name.startswith(".") & (F.col("length") > 0))
+        landed.where(~name.startswith(".") & (F.col("length") > 0))
         .select(
             "path",
             name.alias("file_name"),
@@ -70,10 +71,16 @@ def landed_manifest(landed: DataFrame) -> DataFrame:
             F.when(F.lower(name).endswith(".zip"), F.lit("zip")).otherwise(F.lit("plain")).alias("kind"),
             table_for_name(name).alias("table_name"),
             F.col("length").cast("bigint").alias("length"),
+            "content",
         )
     )
 
 
+def landed_manifest(landed: DataFrame) -> DataFrame:
+    """Visible, non-empty landed files with name, snapshot, kind and table."""
+    return landed_files(landed).drop("content")
+
+
 def previous_month(month: str) -> str:
     year, mon = int(month[:4]), int(month[5:7])
     year, mon = (year - 1, 12) if mon == 1 else (year, mon - 1)
@@ -242,7 +249,7 @@ def _sources(path: str, kind: str, content: bytes):
         return None
 
 
-def _parse_batches(batches: Iterator[pa.RecordBatch], with_records: bool) -> Iterator[pa.RecordBatch]:
+def _parse_batches(batches: Iterator[pa.RecordBatch], tables: tuple[str, ...]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         paths = batch.column("path").to_pylist()
         kinds = batch.column("kind").to_pylist()
@@ -256,7 +263,7 @@ def _parse_batches(batches: Iterator[pa.RecordBatch], with_records: bool) -> Ite
             for member, table, total, utf8_ok, cp_ok, opener in sources:
                 encoding = "utf-8" if utf8_ok else "latin-1"
                 yield _source_batch(path, member, table, "ok", total, utf8_ok, cp_ok, encoding)
-                if not with_records or table is None:
+                if table not in tables:
                     continue
                 width = L.TABLE_WIDTHS.get(table)
                 with opener() as stream:
@@ -277,24 +284,21 @@ def _parse_batches(batches: Iterator[pa.RecordBatch], with_records: bool) -> Ite
             del content
 
 
-def parse_landed(landed: DataFrame, with_records: bool = True, manifest: DataFrame | None = None) -> DataFrame:
-    """Expand and parse every file of the manifest.
+def parse_landed(files: DataFrame, tables: tuple[str, ...] = L.ALL_TABLES) -> DataFrame:
+    """Expand every file of ``landed_files`` and parse the records of ``tables``.
 
     Returns one *source row* per readable file or archive member (record
     columns NULL; ``status`` ok, with byte count, UTF-8 and Windows-1252
     checks and the chosen encoding), one failed row per unreadable archive
-    (``member``, ``table_name`` and ``bytes`` NULL), and, with
-    ``with_records``, one *record row* per logical record of each
-    table-routed source (``record_number`` from 1, ``fields`` with empty
+    (``member``, ``table_name`` and ``bytes`` NULL), and one *record row* per
+    logical record of each source routed to one of the tables (``record_number`` from 1, ``fields`` with empty
     fields as NULL, ``malformed_rank`` the record's place among the source's
     records whose field count differs from the layout, else NULL). A source
     is read in order by one task anyway, so numbering there costs nothing and
     needs no window over a file's records later. Files are spread over tasks by a hash of their path.
     """
-    manifest = manifest if manifest is not None else landed_manifest(landed)
-    files = manifest.select("path", "kind").join(landed.select("path", "content"), "path")
-    spread = files.repartition(F.col("path"))
-    return spread.mapInArrow(lambda it: _parse_batches(it, with_records), PARSED_SCHEMA)
+    spread = files.select("path", "kind", "content").repartition(F.col("path"))
+    return spread.mapInArrow(lambda it: _parse_batches(it, tables), PARSED_SCHEMA)
 
 
 def source_rows(parsed: DataFrame) -> DataFrame:

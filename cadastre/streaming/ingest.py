@@ -57,10 +57,10 @@ def process_batch(spark: SparkSession, batch: DataFrame, batch_id: int, out_dir:
     out_dir = out_dir.rstrip("/")
     staging = f"{out_dir}/_staging/batch={batch_id}"
     # A file whose name tells no table is ignored whole, as its status row says.
-    manifest = LD.landed_manifest(batch).where(F.col("table_name").isNotNull())
-    LD.parse_landed(batch, manifest=manifest).write.mode("overwrite").parquet(staging)
+    files = LD.landed_files(batch).where(F.col("table_name").isNotNull())
+    LD.parse_landed(files).write.mode("overwrite").parquet(staging)
     staged = spark.read.parquet(staging)
-    snapshots = manifest.select("path", "snapshot")
+    snapshots = files.select("path", "snapshot")
     records = LD.record_rows(staged).join(snapshots, "path")
     pairs = records.select("snapshot", "table_name").distinct().collect()
     for row in pairs:

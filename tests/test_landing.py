@@ -73,7 +73,7 @@ def test_snapshot_choice(spark):
 
 
 def test_records_are_quote_aware_and_decoded(spark):
-    parsed = LD.parse_landed(sample(spark))
+    parsed = LD.parse_landed(LD.landed_files(sample(spark)))
     recs = LD.record_rows(parsed).where(F.col("path") == "/landing/2026-12/Empresas0.zip").orderBy("record_number")
     rows = recs.collect()
     assert [r["record_number"] for r in rows] == [1, 2, 3, 4]
@@ -86,7 +86,7 @@ def test_records_are_quote_aware_and_decoded(spark):
 
 
 def test_sources_report_failed_archives(spark):
-    src = {(r["path"], r["member"]): r for r in LD.source_rows(LD.parse_landed(sample(spark), with_records=False)).collect()}
+    src = {(r["path"], r["member"]): r for r in LD.source_rows(LD.parse_landed(LD.landed_files(sample(spark)), tables=())).collect()}
     failed = src[("/landing/2026-12/Socios0c.zip", None)]
     assert failed["status"] == "failed" and failed["table_name"] is None and failed["bytes"] is None
     ok = src[("/landing/2026-12/Empresas0.zip", "K.D61213.EMPRECSV")]
@@ -95,7 +95,7 @@ def test_sources_report_failed_archives(spark):
 
 
 def test_shape_audits(spark):
-    parsed = LD.parse_landed(sample(spark))
+    parsed = LD.parse_landed(LD.landed_files(sample(spark)))
     shape = {r["path"]: r for r in A.audit_row_shape(parsed).collect()}
     emp = shape["/landing/2026-12/Empresas0.zip"]
     assert (emp["records"], emp["exact"], emp["too_few"], emp["too_many"]) == (4, 2, 1, 1)
@@ -109,8 +109,19 @@ def test_shape_audits(spark):
     assert accents["/landing/2026-12/extracted/F.MUNICCSV"]["accented_chars"] == 2
 
 
+def test_file_audits_parse_each_file_once(spark, capsys):
+    A.audit_row_shape(LD.parse_landed(LD.landed_files(sample(spark)))).explain()
+    plan = capsys.readouterr().out
+    assert plan.count("MapInArrow") == 1 and "Join" not in plan
+
+
+def test_parser_keeps_to_the_wanted_tables(spark):
+    parsed = LD.parse_landed(LD.landed_files(sample(spark)), tables=("municipios",))
+    assert {r["table_name"] for r in LD.record_rows(parsed).collect()} == {"municipios"}
+
+
 def test_rollup_ranks_files(spark):
-    parsed = LD.parse_landed(sample(spark))
+    parsed = LD.parse_landed(LD.landed_files(sample(spark)))
     rows = A.audit_rollup(A.audit_row_shape(parsed)).collect()
     total = [r for r in rows if r["table_name"] is None]
     assert len(total) == 1 and total[0]["file_rank"] is None
