@@ -25,6 +25,8 @@ from cadastre.llm.lexicon import Lexicon, build
 from cadastre.llm.pieces import PieceIds, byte_names, encode_pieces, gather, groups
 
 LEXICON_WORDS = 1 << 16
+#: Steps between a word count and its double.
+LEVELS_PER_DOUBLING = 8
 #: Unicode white space. A word keeps the white space before it.
 SPACE = "\t-\r \x85\xa0  -     　"
 _WORD = re.compile(f"[{SPACE}]*[^{SPACE}]+|[{SPACE}]+")
@@ -36,7 +38,10 @@ def default_tokenizer() -> str:
 
 
 def frequent_words(docs: DataFrame, n: int) -> list[str]:
-    """The `n` most frequent words with the space before them, by their counts over all documents.
+    """At most `n` of the most frequent words with the space before them, by their counts over all documents.
+
+    Words whose counts differ by less than a tenth are taken or left together, so
+    the driver sees a short table of levels and then only the words that it keeps.
 
     A word that a batch of documents holds only once isn't counted there: the
     lexicon decides how fast a word is encoded, never into what.
@@ -60,8 +65,15 @@ def frequent_words(docs: DataFrame, n: int) -> list[str]:
         yield flush()
 
     counted = docs.where("text is not null").select("text").mapInArrow(count, "word string, n long")
-    top = counted.groupBy("word").agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "word").limit(n)
-    return [f" {row.word}" for row in top.collect()]
+    level = F.floor(F.log2(F.sum("n")) * LEVELS_PER_DOUBLING).alias("level")
+    words = C.stage(counted.groupBy("word").agg(level), "word-counts")
+    held, lowest = 0, None
+    for row in words.groupBy("level").count().orderBy(F.desc("level")).collect():
+        held += row["count"]
+        if held > n:
+            break
+        lowest = row.level
+    return [f" {row.word}" for row in words.where(F.col("level") >= F.lit(lowest)).select("word").collect()]
 
 
 #: How byte-level tokenizers without a pattern of their own split a text.
