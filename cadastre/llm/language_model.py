@@ -1,11 +1,11 @@
 """Log probability of documents under an n-gram model held in a Bloom filter.
 
-Token counts are exact: every chunk asks the buckets that own its tokens. Counts of
-word pairs are rounded down to powers of two and held in a log-frequency Bloom
-filter: a pair counted 2^q times sets the bits of levels 1 to q. A reader probes
-level after level until one is missing. The filter has a fixed size, so it can be
-broadcast whatever the corpus holds; a bucket whose pairs would fill more than
-half of its part starts at a higher count instead of saying yes to everything.
+Every chunk asks the buckets that own its tokens and word pairs. Token counts are
+exact. Counts of word pairs are rounded down to powers of two and held in a
+log-frequency Bloom filter: a pair counted 2^q times sets the bits of levels 1 to
+q + 1, and a reader probes level after level until one is missing. Each bucket holds
+the part of the filter for its own pairs, sized by what they set, so the filter grows
+with the corpus and no machine needs all of it.
 """
 
 from __future__ import annotations
@@ -22,8 +22,9 @@ from xxhash import xxh64_intdigest
 
 from cadastre.llm import chunks as C
 
-FILTER_BYTES = 32 << 20
 PROBES = 3
+#: Room in the filter for each level of a pair: about one absent level in 600 seems present.
+BITS_PER_LEVEL = 24
 #: Share of a token's probability that comes from the pair counts.
 PAIR_WEIGHT = 0.05
 END = np.uint64(0x0F0E0D0C0B0A0908)
@@ -57,28 +58,35 @@ def _pairs(tokens: np.ndarray, bits: int) -> np.ndarray:
 def _places(pairs: np.ndarray, level: int, probe: int, size: int) -> np.ndarray:
     """The bit of each pair for a level and probe within a part of `size` bits."""
     mixed = (pairs + np.uint64((level * PROBES + probe + 1) * int(_B) % (1 << 64))) * _A
-    return (mixed ^ (mixed >> np.uint64(33))) * _B % np.uint64(size)
-
-
-def filter_part(pairs: np.ndarray, counts: np.ndarray, size: int) -> tuple[int, np.ndarray]:
-    """The lowest stored power of two, and the bits of one part of the filter."""
-    power = np.log2(np.maximum(counts, 1)).astype(np.int64)
-    levels = np.bincount(power)
-    stored = np.cumsum(levels[::-1])[::-1]  # pairs with at least each power
-    base = 1
-    while base < len(stored) and PROBES * stored[base:].sum() > 0.7 * size:
-        base += 1
-    bits = np.zeros(size, bool)
-    for level in range(base, int(power.max(initial=0)) + 1):
+    return ((mixed ^ (mixed >> np.uint64(33))) * _B >> np.uint64(32)) * np.uint64(size) >> np.uint64(32)
+
+
+def fill_filter(pairs: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """The bits of a filter that holds the counts of distinct pairs; a count of zero sets none."""
+    levels = np.frexp(counts)[1]
+    bits = np.zeros(max(64, BITS_PER_LEVEL * int(levels.sum())), bool)
+    for level in range(1, int(levels.max(initial=0)) + 1):
+        held = pairs[levels >= level]
         for probe in range(PROBES):
-            bits[_places(pairs[power >= level], level, probe, size)] = True
-    return base, np.packbits(bits)
+            bits[_places(held, level, probe, len(bits))] = True
+    return bits
+
+
+def read_filter(bits: np.ndarray, pairs: np.ndarray) -> np.ndarray:
+    """The levels that each pair has in a filter: q + 1 for a count of 2^q, zero if it is absent."""
+    levels = np.zeros(len(pairs), np.uint64)
+    alive, level = np.arange(len(pairs)), 1
+    while len(alive):
+        for probe in range(PROBES):
+            alive = alive[bits[_places(pairs[alive], level, probe, len(bits))]]
+        levels[alive] = level
+        level += 1
+    return levels
 
 
 def score_documents(
     docs: DataFrame,
     held_out: Callable[[int], bool] = held_out_by_id,
-    filter_bytes: int = FILTER_BYTES,
     pair_weight: float = PAIR_WEIGHT,
 ) -> DataFrame:
     """Score every document with a model of those that aren't held out.
@@ -90,12 +98,10 @@ def score_documents(
     a document with a null id is never held out. Repeated rows count as often as they
     occur; other columns are ignored.
     """
-    spark = docs.sparkSession
     chunks = C.pack_documents(docs)
     total = chunks.agg(F.sum("n_bytes")).first()[0] or 1
     bits = min(64, int(total).bit_length() + 7)
     buckets = C.bucket_count(chunks)
-    part_bits = max(8, 8 * filter_bytes // buckets // 8 * 8)
 
     def training(chunk: C.Chunk, owner: np.ndarray) -> np.ndarray:
         return np.array([not held_out(int(i)) for i in chunk.ids], bool)[owner]
@@ -115,15 +121,14 @@ def score_documents(
 
     def ask_pairs(chunk: C.Chunk) -> pa.RecordBatch:
         tokens, owner = _tokens(chunk)
-        keys, counts = np.unique(_pairs(tokens, bits)[training(chunk, owner)], return_counts=True)
+        keys, place = np.unique(_pairs(tokens, bits), return_inverse=True)
+        counts = np.bincount(place, weights=training(chunk, owner), minlength=len(keys))
         return C.questions(chunk.number, keys, counts.astype(np.uint64), buckets)
 
-    def build(table: pa.Table) -> pa.Table:
-        keys = np.concatenate([C.unpack_sorted(x.as_py()) for x in table["keys"]])
-        vals = np.concatenate([C.unpack_ints(x.as_py()) for x in table["vals"]])
+    def count_pairs(keys: np.ndarray, vals: np.ndarray, records: None) -> np.ndarray:
+        """The levels of each pair in the bucket's part of the filter."""
         pairs, place = np.unique(keys, return_inverse=True)
-        base, part = filter_part(pairs, np.bincount(place, weights=vals), part_bits)
-        return pa.table({"bucket": table["bucket"][:1], "base": pa.array([base], pa.int32()), "part": [part.tobytes()]})
+        return read_filter(fill_filter(pairs, np.bincount(place, weights=vals)), pairs)[place]
 
     def sizes(batches):
         for batch in batches:
@@ -137,33 +142,9 @@ def score_documents(
     counts = C.settle(C.each_chunk(chunks, ask_tokens, C.QUESTIONS), count_tokens, "token-counts")
     n, v = counts.select("answers").mapInArrow(sizes, "n long, v long").agg(F.sum("n"), F.sum("v")).first()
     n, v = n or 0, v or 0
-    parts = C.each_chunk(chunks, ask_pairs, C.QUESTIONS).groupBy("bucket")
-    table = np.zeros((buckets, part_bits // 8), np.uint8)
-    bases = np.ones(buckets, np.int64)
-    for row in parts.applyInArrow(build, "bucket int, base int, part binary").toLocalIterator():
-        table[row.bucket], bases[row.bucket] = np.frombuffer(row.part, np.uint8), row.base
-    model = spark.sparkContext.broadcast((table, bases))
-
-    def lookup(pairs: np.ndarray) -> np.ndarray:
-        """Counts of the pairs, rounded down to a power of two; zero for rare ones."""
-        table, bases = model.value
-        owner = (((pairs >> np.uint64(32)) * np.uint64(buckets)) >> np.uint64(32)).astype(np.int64)
-        found = np.zeros(len(pairs))
-        alive, step = np.arange(len(pairs)), 0
-        while len(alive):
-            level = bases[owner[alive]] + step
-            for k in np.unique(level).tolist():
-                mine = alive[level == k]
-                for probe in range(PROBES):
-                    at = _places(pairs[mine], k, probe, part_bits)
-                    byte = table[owner[mine], (at >> np.uint64(3)).astype(np.int64)]
-                    mine = mine[(byte >> (7 - (at & np.uint64(7)).astype(np.uint8))) & 1 > 0]
-                found[mine] = 2.0**k
-            alive = alive[found[alive] == 2.0**level]
-            step += 1
-        return found
-
-    def score(chunk: C.Chunk, answers: np.ndarray) -> pa.RecordBatch:
+    pair_levels = C.settle(C.each_chunk(chunks, ask_pairs, C.QUESTIONS), count_pairs, "pair-counts")
+
+    def score(chunk: C.Chunk, answers: np.ndarray, levels: np.ndarray) -> pa.RecordBatch:
         tokens, owner = _tokens(chunk)
         keys, place = np.unique(tokens, return_inverse=True)
         per_key = (answers >> np.uint64(1)).astype(np.float64)
@@ -171,7 +152,9 @@ def score_documents(
         base = (count + 0.5) / (n + 0.5 * (v + 1))
         end = per_key[np.searchsorted(keys, END)]
         history = np.concatenate([[end], count[:-1]])
-        seen = np.minimum(lookup(_pairs(tokens, bits)), np.minimum(history, count))
+        _, pair = np.unique(_pairs(tokens, bits), return_inverse=True)
+        seen = np.where(levels > 0, np.exp2(levels.astype(np.float64) - 1), 0)[pair]
+        seen = np.minimum(seen, np.minimum(history, count))
         chance = pair_weight * seen / np.maximum(history, 1) + (1 - pair_weight) * base
         docs = len(chunk.docs)
         return pa.RecordBatch.from_arrays(
@@ -186,7 +169,7 @@ def score_documents(
             names=["doc_id", "held_out", "n_tokens", "n_known", "base_score", "score"],
         )
 
-    scored = C.each_answered(chunks, [counts], score, SCORES)
+    scored = C.each_answered(chunks, [counts, pair_levels], score, SCORES)
     return C.restore_id(scored).select(
         "doc_id", "held_out", "n_tokens", "n_known", F.lit(n).cast("long").alias("train_tokens"), "base_score", "score"
     )

@@ -151,6 +151,25 @@ def test_scores_favour_known_word_pairs(documents):
     assert all(r.score > r.base_score for i, r in found.items() if i)
 
 
+def test_pairs_seen_once_count(documents):
+    docs = [(2, "red fox"), (3, "old home"), (4, "x"), (5, "x"), (7, "red fox"), (10, "red home")]
+    held_out = {7, 10}.__contains__
+    found = {r.doc_id: r for r in language_model.score_documents(documents(docs), held_out).collect()}
+    assert found[7].base_score == pytest.approx(found[10].base_score)
+    assert found[7].score > found[10].score + 0.01
+
+
+def test_pair_filter_grows_with_its_pairs():
+    rng = np.random.default_rng(3)
+    for n in (10, 1000, 1_000_000):
+        pairs = np.unique(rng.integers(0, 1 << 63, 2 * n, np.uint64))
+        counts = np.where(np.arange(len(pairs)) % 2, rng.zipf(2, len(pairs)).clip(max=1 << 40), 0)
+        levels = language_model.read_filter(language_model.fill_filter(pairs, counts), pairs)
+        exact = np.frexp(counts)[1]
+        assert (levels >= exact).all()
+        assert (levels > exact).mean() < 0.01
+
+
 def test_toxicity_learns_folded_words(spark, documents):
     # Made up: "zorgle" stands for an insult, also written with digits and look-alikes.
     docs = [(i, f"plain words {i} zorgle here" if i % 2 else f"plain words {i} zone here") for i in range(200)]
