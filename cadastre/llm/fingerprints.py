@@ -166,9 +166,15 @@ def near_duplicates(
         F.coalesce("text", F.lit("")).cast("binary"),
     )
     marked = C.stage(source.mapInArrow(run, "doc_id long, bits long"), "fingerprints")
-    prints = C.stage(marked.groupBy("bits").agg(F.min("doc_id").alias("node")), "distinct-fingerprints")
-    found = connected_components(fingerprint_links(prints, max_bits))
-    group = prints.join(found, "node", "left").select("bits", F.coalesce("component", "node").alias("component_id"))
+    prints = C.stage(marked.groupBy("bits").agg(F.min("doc_id").alias("first")), "distinct-fingerprints")
+    # Ids may be missing or repeated, so the fingerprints themselves are linked.
+    found = connected_components(fingerprint_links(prints.withColumn("node", F.col("bits")), max_bits))
+    grouped = prints.join(found, F.col("bits") == F.col("node"), "left").select(
+        "bits", "first", F.coalesce("component", "bits").alias("root")
+    )
+    # The sum lets Spark split the partition of a large group, as it shuffles both sides.
+    smallest = grouped.groupBy("root").agg(F.min("first").alias("component_id")).withColumn("root", F.col("root") + 0)
+    group = grouped.join(smallest, "root").select("bits", "component_id")
     joined = marked.join(group, "bits").select("doc_id", "bits", "component_id")
     return C.restore_id(C.restore_id(joined), "component_id")
 

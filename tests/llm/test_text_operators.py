@@ -133,6 +133,19 @@ def test_near_duplicates_keep_ties_and_nulls(documents):
     ]
 
 
+def test_documents_without_id_do_not_join_groups(documents):
+    # Made up: two unrelated texts, and a near copy of each that has no id.
+    texts = [" ".join(f"{name}{i}" for i in range(400)) for name in ("a", "b")]
+
+    def differ(a, b):
+        return (fingerprints.fingerprint(a.encode()) ^ fingerprints.fingerprint(b.encode())).bit_count()
+
+    near = [next(t for k in range(400) if 0 < differ(text, t := text + f" z{k}" * (k % 9 + 1)) <= 3) for text in texts]
+    rows = [(1, texts[0]), (2, texts[1]), (None, near[0]), (None, near[1])]
+    found = fingerprints.near_duplicates(documents(rows)).collect()
+    assert sorted((r.doc_id or 0, r.component_id) for r in found) == [(0, 1), (0, 2), (1, 1), (2, 2)]
+
+
 def test_edited_benchmark_passages_are_found(spark, documents):
     rng = random.Random(2)
     words = [f"w{i}" for i in range(400)]
