@@ -1,27 +1,36 @@
 """Near-duplicate vectors by sorted projection passes.
 
-Each pass gives every vector a word of random-hyperplane bits, sorts all vectors by
-it, and compares each with its neighbours in a bounded window. Verified pairs join
-groups across passes. Within a group every pair is then measured, in slices, so the
-link counts don't depend on the window.
+Equal vectors count as one, with its number of copies. Each pass gives every vector a
+word of random-hyperplane bits, sorts all vectors by it, and compares each with its
+neighbours in a window. The more vectors there are, the fewer of them a window spans,
+so the number of passes follows from their count. Verified pairs join groups across
+passes. Within a group every pair is then measured, so the link counts
+don't depend on the window.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from xxhash import xxh3_128_digest
 
 from cadastre.llm import chunks as C
 from cadastre.llm.components import connected_components, local_groups
+from cadastre.operators.ranking import ordered_positions
 
 MIN_COSINE = 0.95
-PASSES = 6
-NEIGHBOURS = 24
-SLICE = 1024
+NEIGHBOURS = 512
+#: Share of the pairs right at the least cosine that all passes together may miss.
+MISSED = 0.001
+#: Rows of a sorted pass that are compared in one go, besides those carried over.
+PASS_ROWS = 4096
+TILE = 1024
 
 
 def _rows(column: pa.ChunkedArray | pa.Array) -> np.ndarray:
@@ -39,11 +48,44 @@ def _hash_bits(rows: np.ndarray, seed: int) -> np.ndarray:
 def _runs(sizes: np.ndarray) -> Iterator[slice]:
     """Neighbouring rows of equal size."""
     cuts = [0, *(np.flatnonzero(np.diff(sizes)) + 1).tolist(), len(sizes)]
-    return (slice(a, b) for a, b in zip(cuts, cuts[1:]) if b > a)
+    return (slice(a, b) for a, b in pairwise(cuts) if b > a)
+
+
+def _whole_groups(batches: Iterator[pa.RecordBatch], keys: list[str]) -> Iterator[pa.Table]:
+    """One table for each combination of `keys`, from batches sorted by them."""
+    held: list[pa.RecordBatch] = []
+    last = None
+    for batch in batches:
+        values = np.stack([batch.column(k).to_numpy() for k in keys])
+        cuts = [0, *(np.flatnonzero((np.diff(values) != 0).any(axis=0)) + 1).tolist(), len(batch)]
+        for a, b in pairwise(cuts):
+            if a == b:
+                continue
+            key = values[:, a].tolist()
+            if held and key != last:
+                yield pa.Table.from_batches(held)
+                held = []
+            held.append(batch.slice(a, b - a))
+            last = key
+    if held:
+        yield pa.Table.from_batches(held)
+
+
+def passes_for(n: int, min_cosine: float, neighbours: int) -> int:
+    """Passes after which a pair of `n` scattered vectors is missed with a chance of MISSED.
+
+    Two vectors are neighbours if they share so many leading bits that no more than
+    `neighbours` others do. Each bit agrees by the angle between the two.
+    """
+    if n <= neighbours:
+        return 1
+    agree = 1 - math.acos(min(1.0, max(0.0, min_cosine))) / math.pi
+    chance = agree ** math.ceil(math.log2(n / neighbours))
+    return 1 if chance == 1 else math.ceil(math.log(MISSED) / math.log1p(-chance))
 
 
 def linked_vectors(
-    vectors: DataFrame, min_cosine: float = MIN_COSINE, passes: int = PASSES, neighbours: int = NEIGHBOURS
+    vectors: DataFrame, min_cosine: float = MIN_COSINE, passes: int | None = None, neighbours: int = NEIGHBOURS
 ) -> DataFrame:
     """Link vectors whose cosine, in double precision, is at least `min_cosine`.
 
@@ -52,6 +94,7 @@ def linked_vectors(
     reachable) and `kept`. Vectors that are null, empty or zero, hold a null or a
     non-finite component, or have a null id link with nothing. Vectors of different
     lengths never link. Rows that repeat an id are compared as rows of their own.
+    Without `passes`, their number follows from the count of distinct vectors.
     """
     values = F.col("embedding").cast("array<double>")
     largest = F.array_max(F.transform("v", F.abs))
@@ -59,96 +102,114 @@ def linked_vectors(
         "v", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf"))
     )
     read = vectors.select(F.col("vec_id").cast("long").alias("vec_id"), values.alias("v"))
+
+    def normalise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in _runs(batch.column(1).to_numpy()):
+                rows = batch.slice(part.start, part.stop - part.start)
+                unit = _rows(rows.column(2))
+                unit = unit / np.abs(unit).max(axis=1, keepdims=True)
+                unit = unit / np.linalg.norm(unit, axis=1, keepdims=True) + 0.0
+                keys = pa.array([xxh3_128_digest(row.tobytes()) for row in unit], pa.binary())
+                yield pa.RecordBatch.from_arrays([*rows.columns[:2], pa.array(list(unit)), keys], names=["vec_id", "size", "v", "key"])
+
     units = read.where(usable).select("vec_id", F.size("v").alias("size"), "v")
+    units = C.stage(units.mapInArrow(normalise, "vec_id long, size int, v array<double>, key binary"), "unit-vectors")
+    once = units.groupBy("key").agg(
+        F.first("size").alias("size"), F.first("v").alias("v"), F.count("*").alias("copies"), F.min("vec_id").alias("first")
+    )
+    once = C.stage(once.withColumn("node", F.monotonically_increasing_id()), "distinct-vectors")
+    passes = passes or passes_for(once.count(), min_cosine, neighbours)
 
     def project(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in _runs(batch.column(1).to_numpy()):
                 rows = batch.slice(part.start, part.stop - part.start)
                 unit = _rows(rows.column(2))
-                unit = unit / np.abs(unit).max(axis=1, keepdims=True)
-                unit /= np.linalg.norm(unit, axis=1, keepdims=True)
-                words = np.stack([_hash_bits(unit, seed) for seed in range(passes)], axis=1)
-                yield pa.RecordBatch.from_arrays(
-                    [*rows.columns[:2], pa.array(list(unit)), pa.array(words.tolist(), pa.list_(pa.int64()))], names=["vec_id", "size", "v", "words"]
-                )
+                for seed in range(passes):
+                    columns = [*rows.columns[:2], pa.array(np.full(len(rows), seed, np.int32)), pa.array(_hash_bits(unit, seed))]
+                    yield pa.RecordBatch.from_arrays(columns, names=["node", "size", "pass", "bits"])
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Links between each row and the next few, across batches of a partition."""
-        tail: pa.Table | None = None
-        for batch in batches:
-            table = pa.Table.from_batches([batch])
-            table = table if tail is None else pa.concat_tables([tail, table])
-            tail = table.slice(max(0, len(table) - neighbours))
-            ids = table["vec_id"].to_numpy()
+        """Links between each row of a block and at least the next `neighbours`."""
+        for table in _whole_groups(batches, ["pass", "block"]):
+            nodes = table["node"].to_numpy()
             for part in _runs(table["size"].to_numpy()):
-                rows = _rows(table["v"].slice(part.start, part.stop - part.start))
-                a, b = [], []
-                for step in range(1, min(neighbours, len(rows) - 1) + 1):
-                    near = np.flatnonzero(np.einsum("ij,ij->i", rows[:-step], rows[step:]) >= min_cosine)
-                    a.append(near)
-                    b.append(near + step)
-                if not a:
-                    continue
-                group = local_groups(len(rows), np.concatenate(a), np.concatenate(b))
+                rows, own = _rows(table["v"].slice(part.start, part.stop - part.start)), nodes[part]
+                group = np.arange(len(rows))
+                for k in range(0, len(rows), neighbours):
+                    a, b = np.nonzero(rows[k : k + neighbours] @ rows[k : k + 2 * neighbours].T >= min_cosine)
+                    a, b = a[a < b] + k, b[a < b] + k
+                    group = local_groups(len(rows), np.concatenate([a, np.arange(len(rows))]), np.concatenate([b, group]))
                 linked = np.flatnonzero(group != np.arange(len(rows)))
-                own = ids[part]
                 yield pa.RecordBatch.from_arrays([pa.array(own[linked]), pa.array(own[group[linked]])], names=["a", "b"])
 
-    schema = "vec_id long, size int, v array<double>, words array<long>"
-    projected = C.stage(units.mapInArrow(project, schema), "projections")
-    links = None
-    for seed in range(passes):
-        hashed = projected.select("vec_id", "size", "v", F.col("words")[seed].alias("bits"))
-        ordered = hashed.repartitionByRange("size", "bits", "vec_id").sortWithinPartitions("size", "bits", "vec_id")
-        found = ordered.mapInArrow(compare, "a long, b long")
-        links = found if links is None else links.union(found)
-    groups = connected_components(links)
+    words = once.select("node", "size", "v").mapInArrow(project, "node long, size int, pass int, bits long")
+    place = F.col("place") - 1
+    block_rows = max(PASS_ROWS, neighbours)
+    block = F.floor(place / block_rows).cast("int")
+    # The last rows of a block are also the first of the next one.
+    carried = F.when(place % block_rows >= block_rows - neighbours, F.array(block, block + 1)).otherwise(F.array(block))
+    placed = ordered_positions(words, "pass", ["size", "bits", "node"], "place").select(
+        "node", "pass", "place", F.explode(carried).alias("block")
+    )
+    sorted_passes = (
+        placed.join(once.select("node", "size", "v"), "node")
+        .repartition("pass", "block")
+        .sortWithinPartitions("pass", "block", "place")
+    )
+    groups = connected_components(sorted_passes.mapInArrow(compare, "a long, b long"))
     members = C.stage(
-        groups.union(groups.select("component", "component").distinct()).toDF("vec_id", "component"), "vector-groups"
+        groups.union(groups.select("component", "component").distinct())
+        .toDF("node", "component")
+        .join(once.select("node", "size", "first"), "node"),
+        "vector-groups",
+    )
+    n_slices = F.lit(1)
+    sizes = members.groupBy("component").agg(n_slices.alias("slices"), F.min("first").alias("smallest"))
+    sliced = members.join(sizes, "component").select(
+        "node", "component", "slices", "smallest", F.pmod(F.xxhash64("node"), F.col("slices")).cast("int").alias("own")
     )
-    n_slices = F.ceil(F.count("*") / SLICE).cast("int")
-    sizes = members.join(projected.select("vec_id"), "vec_id").groupBy("component").agg(n_slices.alias("slices"))
-    buckets = 4 * int(vectors.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    own = F.pmod(F.xxhash64("vec_id"), F.col("slices")).cast("int")
-    spread = (
-        projected.join(members, "vec_id")
-        .join(sizes, "component")
-        .select("component", "vec_id", "size", "v", own.alias("own"), F.explode(F.sequence(F.lit(0), F.col("slices") - 1)).alias("slice"))
+    pairs = (
+        sliced.join(once.select("node", "v", "copies"), "node")
+        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("slices") - 1)))
+        .select("component", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"), "own", "node", "copies", "v")
+        .repartition("component", "low", "high")
+        .sortWithinPartitions("component", "low", "high")
     )
 
-    def measure(table: pa.Table) -> pa.Table:
-        """Links of the vectors of each slice with all vectors of their group."""
-        table = table.sort_by([("component", "ascending"), ("slice", "ascending"), ("size", "ascending")])
-        keys = np.stack([table[c].to_numpy() for c in ("component", "slice", "size")])
-        cuts = [0, *(np.flatnonzero((np.diff(keys) != 0).any(axis=0)) + 1).tolist(), len(table)]
-        ids, mine = table["vec_id"].to_numpy(), table["own"].to_numpy() == table["slice"].to_numpy()
-        out_ids, out_links = [], []
-        for a, b in zip(cuts, cuts[1:]):
-            rows, asked = _rows(table["v"].slice(a, b - a)), np.flatnonzero(mine[a:b])
-            near = np.zeros(len(asked), np.int64)
-            for k in range(0, len(rows), SLICE):
-                near += (rows[asked] @ rows[k : k + SLICE].T >= min_cosine).sum(axis=1)
-            out_ids.append(ids[a:b][asked])
-            out_links.append(near - 1)
-        return pa.table({"vec_id": np.concatenate(out_ids), "n_links": np.concatenate(out_links)})
-
-    counts = (
-        spread.withColumn("bucket", F.pmod(F.xxhash64("component", "slice"), F.lit(buckets)))
-        .groupBy("bucket")
-        .applyInArrow(measure, "vec_id long, n_links long")
-        .groupBy("vec_id")
-        .agg(F.max("n_links").alias("n_links"))
+    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Rows near each vector of two slices of a group, in the other slice or in its own."""
+        for table in _whole_groups(batches, ["component", "low", "high"]):
+            rows, copies = _rows(table["v"]), table["copies"].to_numpy()
+            own, high = table["own"].to_numpy(), table["high"][0].as_py()
+            a, b = np.flatnonzero(own == table["low"][0].as_py()), np.flatnonzero(own == high)
+            near = np.zeros(len(rows), np.int64)
+            same = table["low"][0].as_py() == high
+            for i in range(0, len(a), TILE):
+                x = a[i : i + TILE]
+                for j in range(0, len(b), TILE):
+                    y = b[j : j + TILE]
+                    close = (rows[x] @ rows[y].T >= min_cosine) | (x[:, None] == y)
+                    near[x] += close @ copies[y]
+                    if not same:
+                        near[y] += copies[x] @ close
+            yield pa.RecordBatch.from_arrays([table["node"].combine_chunks(), pa.array(near)], names=["node", "near"])
+
+    counts = pairs.mapInArrow(measure, "node long, near long").groupBy("node").agg(F.sum("near").alias("near"))
+    found = (
+        once.select("key", "node", "copies", "first")
+        .join(sliced.select("node", "smallest").join(counts, "node"), "node", "left")
+        .select("key", (F.coalesce("near", "copies") - 1).alias("n_links"), F.coalesce("smallest", "first").alias("component_id"))
+    )
+    alone = read.where(~F.coalesce(usable, F.lit(False))).select(
+        "vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id")
     )
-    component = F.coalesce("component", "vec_id")
     return (
-        read.select("vec_id", F.coalesce(usable, F.lit(False)).alias("usable"))
-        .join(counts.join(members, "vec_id"), "vec_id", "left")
-        .select(
-            "vec_id",
-            F.when(F.col("usable"), F.coalesce("n_links", F.lit(0))).otherwise(0).cast("long").alias("n_links"),
-            F.when(F.col("usable"), component).otherwise(F.col("vec_id")).alias("component_id"),
-        )
+        units.select("vec_id", "key")
+        .join(found, "key")
+        .select("vec_id", "n_links", "component_id")
+        .union(alone)
         .withColumn("kept", F.coalesce(F.col("vec_id") == F.col("component_id"), F.lit(True)))
     )
 

@@ -20,9 +20,10 @@ from cadastre.llm import (
     pieces,
     token_store,
     toxicity,
+    vectors,
 )
 from cadastre.llm.byte_pairs import decode_documents, encode_documents
-from cadastre.llm.vectors import linked_vectors
+from cadastre.llm.vectors import linked_vectors, passes_for
 
 #: Made up: odd white space, control strings of tokenizers, a null and a repeated row.
 TEXTS = [
@@ -201,3 +202,20 @@ def test_vectors_link_by_cosine(spark, dims):
     found = linked_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>")).collect()
     links = {r.vec_id: (r.n_links, r.component_id) for r in found}
     assert links == {i: (2, 2) if i in (2, 4, 13) else (0, i) for i, _ in rows}
+
+
+def test_vector_links_equal_all_pairs(spark, monkeypatch):
+    # Small blocks, so that the passes span several.
+    monkeypatch.setattr(vectors, "PASS_ROWS", 256)
+    rng = np.random.default_rng(4)
+    rows = rng.standard_normal((3000, 64))
+    near = rows[:600] + 0.3 * rng.standard_normal((600, 64))
+    close = rows[700] + 0.15 * rng.standard_normal((150, 64))
+    rows = rng.permutation(np.concatenate([rows, near, close, np.repeat(rows[:1], 300, axis=0)]))
+    unit = rows / np.linalg.norm(rows, axis=1, keepdims=True)
+    links = (unit @ unit.T >= 0.95).sum(axis=1) - 1
+    frame = spark.createDataFrame(list(enumerate(rows.tolist())), "vec_id long, embedding array<double>")
+    found = {r.vec_id: r.n_links for r in linked_vectors(frame, neighbours=32).collect()}
+    assert len(found) == len(rows)
+    assert np.mean([found[i] == n for i, n in enumerate(links.tolist())]) > 0.998
+    assert passes_for(10**6, 0.95, 512) > passes_for(10**4, 0.95, 512) > passes_for(500, 0.95, 512)
