@@ -4,8 +4,8 @@ Equal vectors count as one, with its number of copies. Each pass gives every vec
 word of random-hyperplane bits, sorts all vectors by it, and compares each with its
 neighbours in a window. The more vectors there are, the fewer of them a window spans,
 so the number of passes follows from their count. Verified pairs join groups across
-passes. Within a group every pair is then measured, so the link counts
-don't depend on the window.
+passes. Within a group every pair is then measured, block against block, so the link
+counts don't depend on the window.
 """
 
 from __future__ import annotations
@@ -30,6 +30,8 @@ NEIGHBOURS = 512
 MISSED = 0.001
 #: Rows of a sorted pass that are compared in one go, besides those carried over.
 PASS_ROWS = 4096
+#: Vectors of a group that are measured against as many others at a time.
+BLOCK_BYTES = 8 << 20
 TILE = 1024
 
 
@@ -165,7 +167,7 @@ def linked_vectors(
         .join(once.select("node", "size", "first"), "node"),
         "vector-groups",
     )
-    n_slices = F.lit(1)
+    n_slices = F.ceil(F.sum("size") * 8 / BLOCK_BYTES).cast("int")
     sizes = members.groupBy("component").agg(n_slices.alias("slices"), F.min("first").alias("smallest"))
     sliced = members.join(sizes, "component").select(
         "node", "component", "slices", "smallest", F.pmod(F.xxhash64("node"), F.col("slices")).cast("int").alias("own")

@@ -205,8 +205,9 @@ def test_vectors_link_by_cosine(spark, dims):
 
 
 def test_vector_links_equal_all_pairs(spark, monkeypatch):
-    # Small blocks, so that the passes span several.
+    # Small blocks, so that the passes and the large group span several.
     monkeypatch.setattr(vectors, "PASS_ROWS", 256)
+    monkeypatch.setattr(vectors, "BLOCK_BYTES", 64 * 8 * 40)
     rng = np.random.default_rng(4)
     rows = rng.standard_normal((3000, 64))
     near = rows[:600] + 0.3 * rng.standard_normal((600, 64))
