@@ -39,7 +39,13 @@ def drop_repeated_strings(spark: SparkSession, docs: DataFrame, tables_dir: str)
     others = [c for c in docs.columns if c not in ("doc_id", "text")]
     kept = repeated_strings.remove_repeated_strings(docs, ["doc_id", *others])
     text = F.expr("try_validate_utf8(cast(kept_text as string))")
-    broken = F.replace(F.expr("make_valid_utf8(cast(kept_text as string))"), F.lit("�"), F.lit(""))
+    # Replacement characters of the document itself are spelled out while broken bytes go.
+    broken = F.col("kept_text").cast("string")
+    for old, new in (("\x01", "\x01a"), ("�", "\x01b")):
+        broken = F.replace(broken, F.lit(old), F.lit(new))
+    broken = F.call_function("make_valid_utf8", broken)
+    for old, new in (("�", ""), ("\x01b", "�"), ("\x01a", "\x01")):
+        broken = F.replace(broken, F.lit(old), F.lit(new))
     rows = kept.select("rest.*", F.coalesce(text, broken).alias("text"))
     if "n_chars" in others:
         rows = rows.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))

@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from cadastre.llm.repeated_strings import remove_repeated_strings, repeat_intervals
 from cadastre.llm.repeated_windows import remove_repeated_windows
 
@@ -62,6 +63,14 @@ def test_other_columns_come_back(documents):
     assert {(r.rest.doc_id, r.rest.score, r.n_removed) for r in kept.collect()} == {(1, 1.5, 0), (None, 1.5, 60)}
 
 
+def test_only_characters_cut_in_two_go(spark, documents):
+    # Made up: the shared 50 bytes end within é and è; the other odd characters are the document's own.
+    shared = "".join(chr(48 + i) for i in range(49))
+    docs = documents([(1, f"{shared}é"), (2, f"a � \x01b \x01a {shared}è end")])
+    kept = corpus_pipeline.drop_repeated_strings(spark, docs, "").collect()
+    assert {r.doc_id: r.text for r in kept} == {1: f"{shared}é", 2: "a � \x01b \x01a  end"}
+
+
 def test_interval_tree_of_common_prefixes():
     # Common prefixes of the sorted suffixes of "banana": a, ana, anana, banana, na, nana.
     found = set(repeat_intervals([0, 1, 3, 0, 0, 2], 1))
