@@ -143,6 +143,13 @@ class PieceIds(dict):
         return ids, np.diff(cuts)
 
 
+@lru_cache(maxsize=1)
+def word_ids(definition: str) -> PieceIds:
+    """Ids of the words seen so far, as UTF-8 bytes, kept from task to task."""
+    encode = LowerCaseWords(definition)
+    return PieceIds(lambda new: encode([w.decode() for w in new]))
+
+
 def groups(texts: list, size: int = 1 << 20) -> Iterable[tuple[int, int]]:
     """Ranges of texts of about `size` characters or bytes."""
     first, total = 0, 0

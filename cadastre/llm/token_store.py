@@ -14,7 +14,6 @@ from __future__ import annotations
 
 import os
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -23,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cadastre.llm import chunks as C
-from cadastre.llm.pieces import LowerCaseWords, PieceIds, groups
+from cadastre.llm.pieces import groups, word_ids
 from cadastre.session import scratch_path
 
 END_ID = 1
@@ -92,13 +91,6 @@ def default_tokenizer() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 
 
-@lru_cache(maxsize=1)
-def _word_ids(definition: str) -> PieceIds:
-    """Ids of the words seen so far, kept from task to task."""
-    encode = LowerCaseWords(definition)
-    return PieceIds(lambda new: encode([w.decode() for w in new]))
-
-
 def write_token_store(docs: DataFrame, path: str, tokenizer: str | None = None, end_id: int = END_ID) -> None:
     """Encode every text, close it with `end_id`, and write all ids in `doc_id` order.
 
@@ -109,7 +101,7 @@ def write_token_store(docs: DataFrame, path: str, tokenizer: str | None = None,
         shared = docs.sparkSession.sparkContext.broadcast(file.read())
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = _word_ids(shared.value)
+        known = word_ids(shared.value)
         part, start = TaskContext.get().partitionId(), 0
         for batch in batches:
             texts = batch.column(1).to_pylist()
