@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cadastre.llm import chunks as C
-from cadastre.llm.pieces import groups, word_ids
+from cadastre.llm.pieces import parts, word_ids
 from cadastre.llm.token_store import BLOCK_CHARS, default_tokenizer
 
 SEQUENCE_TOKENS = 4096
@@ -168,12 +168,12 @@ def pack_sequences(
         known, packer = word_ids(shared.value), Packer(length)
         number = TaskContext.get().partitionId() << 32
         for batch in batches:
-            doc_ids, texts = (column.to_pylist() for column in batch.columns)
-            for a, b in groups(texts, BLOCK_CHARS):
-                ids, lengths = known.texts(t.split() for t in texts[a:b])
+            for at, texts in parts(batch.column(1), BLOCK_CHARS):
+                ids, lengths = known.texts(t.split() for t in texts)
                 ends = np.cumsum(lengths)
                 closed = np.insert(ids, ends, end_id)
-                for doc_id, own in zip(doc_ids[a:b], np.split(closed, (ends + np.arange(1, b - a + 1))[:-1])):
+                documents = np.split(closed, (ends + np.arange(1, len(ends) + 1))[:-1])
+                for doc_id, own in zip(batch.column(0)[at].to_pylist(), documents):
                     # A copy, so that an open sequence doesn't keep the whole block.
                     packer.add(Piece(doc_id, 0, len(own), own.copy()))
                     if len(packer.finished) >= SEQUENCES_AT_ONCE:

@@ -11,10 +11,12 @@ import json
 import os
 import re
 from array import array
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
 from functools import lru_cache
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 
 #: Pieces that a worker remembers before it starts afresh; this only bounds memory.
 REMEMBERED = 1_500_000
@@ -109,11 +111,14 @@ def byte_names() -> list[str]:
 
 
 class PieceIds(dict):
-    """Numbers the pieces it is asked for; `encode` turns new ones into packed ids."""
+    """Numbers the pieces it is asked for; `encode` turns new ones into packed ids.
 
-    def __init__(self, encode: Callable[[list], list[bytes]]):
+    It starts afresh after `remembered` pieces, at about 170 bytes each.
+    """
+
+    def __init__(self, encode: Callable[[list], list[bytes]], remembered: int = REMEMBERED):
         super().__init__()
-        self.encode = encode
+        self.encode, self.remembered = encode, remembered
         self.new: list = []
         self.ids = np.zeros(0, np.uint32)
         self.ends = np.zeros(1, np.int64)
@@ -125,7 +130,7 @@ class PieceIds(dict):
 
     def texts(self, split: Iterable[list]) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts, given as lists of pieces, and the number of ids in each text."""
-        if len(self) > REMEMBERED:
+        if len(self) > self.remembered:
             self.clear()
             self.ids, self.ends = np.zeros(0, np.uint32), np.zeros(1, np.int64)
         get = self.__getitem__
@@ -150,6 +155,17 @@ def word_ids(definition: str) -> PieceIds:
     return PieceIds(lambda new: encode([w.decode() for w in new]))
 
 
+def parts(column: pa.Array, size: int = 1 << 20) -> Iterator[tuple[slice, list]]:
+    """The values of a column of texts or bytes, about `size` bytes at a time, and their places."""
+    ends = np.cumsum(pc.binary_length(column).to_numpy(zero_copy_only=False))
+    first = 0
+    while first < len(column):
+        before = ends[first - 1] if first else 0
+        stop = min(int(np.searchsorted(ends, before + size)) + 1, len(column))
+        yield slice(first, stop), column[first:stop].to_pylist()
+        first = stop
+
+
 def groups(texts: list, size: int = 1 << 20) -> Iterable[tuple[int, int]]:
     """Ranges of texts of about `size` characters or bytes."""
     first, total = 0, 0
