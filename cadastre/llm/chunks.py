@@ -227,21 +227,22 @@ def settle(asked: DataFrame, rule: Callable[..., np.ndarray], name: str) -> Data
     reader sees the same ones."""
 
     def run(table: pa.Table) -> pa.Table:
-        rows = table.sort_by("chunk").to_pylist()
-        keys = [unpack_sorted(r["keys"]) for r in rows]
+        table = table.sort_by("chunk")
+        keys = [unpack_sorted(x.as_py()) for x in table.column("keys")]
         ends = np.cumsum([len(k) for k in keys])
-        vals = [unpack_ints(r["vals"]) for r in rows if r["vals"] is not None]
-        records = [decompress(r["records"]) for r in rows if r["records"] is not None]
+        vals = [unpack_ints(x.as_py()) for x in table.column("vals") if x.is_valid]
+        # Unpacked one by one, so that no second copy of all records exists.
+        records = b"".join(decompress(x.as_py()) for x in table.column("records") if x.is_valid)
         answers = rule(
             np.concatenate(keys),
             np.concatenate(vals) if vals else None,
-            np.frombuffer(b"".join(records), np.uint8).reshape(int(ends[-1]), -1) if records else None,
+            np.frombuffer(records, np.uint8).reshape(int(ends[-1]), -1) if records else None,
         )
         parts = np.split(np.asarray(answers).astype(np.uint64), ends[:-1])
         return pa.table(
             {
-                "chunk": pa.array([r["chunk"] for r in rows], pa.int64()),
-                "bucket": pa.array([r["bucket"] for r in rows], pa.int32()),
+                "chunk": table.column("chunk"),
+                "bucket": table.column("bucket"),
                 "answers": pa.array([pack_ints(p) for p in parts], pa.binary()),
             }
         )

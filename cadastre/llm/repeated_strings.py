@@ -96,6 +96,15 @@ def _neighbourhoods(text: np.ndarray, ends: np.ndarray, places: np.ndarray) -> t
     return doc, around
 
 
+def _neighbourhood_prints(text: np.ndarray, ends: np.ndarray, places: np.ndarray) -> np.ndarray:
+    """Fingerprints of the bytes around each place, of which only a few thousand are held at once."""
+    parts = [
+        _row_prints(_neighbourhoods(text, ends, places[k : k + ROWS_AT_ONCE])[1])
+        for k in range(0, len(places), ROWS_AT_ONCE)
+    ]
+    return np.concatenate([*parts, np.zeros(0, np.uint64)])
+
+
 def _row_prints(rows: np.ndarray) -> np.ndarray:
     """One fingerprint per row, a few thousand rows at a time."""
     parts = [rows[k : k + ROWS_AT_ONCE].astype(np.uint64) @ _RANDOM for k in range(0, len(rows), ROWS_AT_ONCE)]
@@ -251,34 +260,38 @@ def remove_repeated_strings(docs: DataFrame, carry: Sequence[str] = ()) -> DataF
         return C.questions(chunk.number, keys, np.minimum(counts, 2).astype(np.uint64), buckets)
 
     def contexts(chunk: C.Chunk, counts: np.ndarray):
-        """Repeated anchors with the bytes around them, and the distinct ones in key order."""
+        """Repeated anchors, and in key order the first of each kind of surroundings."""
         parts = list(found(chunk))
         keys, place = np.unique(np.concatenate([p[4] for p in parts]) >> drop << drop, return_inverse=True)
         repeated = counts[place] > 1
-        docs_, keys_, rows_, places_, done = [], [], [], [], 0
+        docs_, keys_, prints_, places_, done = [], [], [], [], 0
         for a, text, ends, places, prints in parts:
             keep = repeated[done : done + len(places)]
             done += len(places)
-            doc, rows = _neighbourhoods(text, ends, places[keep])
-            docs_.append(doc + a)
+            at = places[keep]
+            docs_.append(np.searchsorted(ends, at, side="right") + a)
             keys_.append(prints[keep])
-            rows_.append(rows)
-            places_.append(places[keep])
-        doc, keys, rows = np.concatenate(docs_), np.concatenate(keys_), np.concatenate(rows_)
-        prints = _row_prints(rows)
+            prints_.append(_neighbourhood_prints(text, ends, at))
+            places_.append(at)
+        doc, keys, prints = np.concatenate(docs_), np.concatenate(keys_), np.concatenate(prints_)
         order = np.lexsort((doc, prints, keys))
         new = np.ones(len(order), bool)
         new[1:] = (prints[order][1:] != prints[order][:-1]) | (keys[order][1:] != keys[order][:-1])
         group = np.empty(len(order), np.int64)
         group[order] = np.cumsum(new) - 1
-        return parts, places_, doc, keys, rows, order[new], group
+        return parts, places_, doc, keys, order[new], group
 
     def ask(chunk: C.Chunk, counts: np.ndarray) -> pa.RecordBatch:
-        _, _, doc, keys, rows, first, _ = contexts(chunk, counts)
-        return C.questions(chunk.number, keys[first], C.id_order(chunk.ids[doc[first]]), buckets, rows[first])
+        parts, places, doc, keys, first, _ = contexts(chunk, counts)
+        rows, done = np.empty((len(first), SPAN), np.uint8), 0
+        for (_, text, ends, _, _), at in zip(parts, places):
+            own = np.flatnonzero((first >= done) & (first < done + len(at)))
+            rows[own] = _neighbourhoods(text, ends, at[first[own] - done])[1]
+            done += len(at)
+        return C.questions(chunk.number, keys[first], C.id_order(chunk.ids[doc[first]]), buckets, rows)
 
     def remove(chunk: C.Chunk, counts: np.ndarray, masks: np.ndarray) -> pa.RecordBatch:
-        parts, places, doc, _, _, first, group = contexts(chunk, counts)
+        parts, places, doc, _, first, group = contexts(chunk, counts)
         ids = chunk.ids[doc]
         mask = np.where(ids > ids[first][group], _ALL, masks[group].astype(np.int64)) if len(group) else group
         kept, lost, spans, done = [], [], [], 0
