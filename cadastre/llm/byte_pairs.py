@@ -22,9 +22,12 @@ from pyspark.sql import functions as F
 
 from cadastre.llm import chunks as C
 from cadastre.llm.lexicon import Lexicon, build
-from cadastre.llm.pieces import PieceIds, byte_names, encode_pieces, gather, groups
+from cadastre.llm.pieces import PieceIds, byte_names, encode_pieces, gather, parts
 
 LEXICON_WORDS = 1 << 16
+#: Pieces outside the lexicon that a worker remembers. Encoding and decoding run side by
+#: side, in two workers for each core, so each must stay small.
+REMEMBERED = 500_000
 #: Steps between a word count and its double.
 LEVELS_PER_DOUBLING = 8
 #: Unicode white space. A word keeps the white space before it.
@@ -117,7 +120,7 @@ def _word_ids(definition: str, lexicon: bytes) -> PieceIds:
         merged = iter(merge([w for w, at in zip(new, places) if at < 0]))
         return [words.ids_of(at) if at >= 0 else next(merged) for at in places]
 
-    return PieceIds(encode)
+    return PieceIds(encode, REMEMBERED)
 
 
 def encode_documents(
@@ -139,12 +142,11 @@ def encode_documents(
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = _word_ids(*shared.value)
         for batch in batches:
-            texts = batch.column(1).to_pylist()
-            for a, b in groups(texts):
-                ids, lengths = known.texts(_WORD.findall(t) for t in texts[a:b])
-                parts = np.split(ids.astype("<u4"), np.cumsum(lengths)[:-1])
+            for at, texts in parts(batch.column(1)):
+                ids, lengths = known.texts(_WORD.findall(t) for t in texts)
+                split = np.split(ids.astype("<u4"), np.cumsum(lengths)[:-1])
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column(0)[a:b], pa.array(lengths), pa.array([p.tobytes() for p in parts], pa.binary())],
+                    [batch.column(0)[at], pa.array(lengths), pa.array([x.tobytes() for x in split], pa.binary())],
                     names=["doc_id", "n_tokens", "ids"],
                 )
 
@@ -192,14 +194,13 @@ def decode_documents(encoded: DataFrame, tokenizer: str | None = None) -> DataFr
         tokens = token_bytes(shared.value)
         texts, decimals = spelling(tokens), spelling([b"%d," % i for i in range(len(tokens))])
         for batch in batches:
-            packed = [ids or b"" for ids in batch.column(2).to_pylist()]
-            for a, b in groups(packed):
-                ids = np.frombuffer(b"".join(packed[a:b]), "<u4")
-                cuts = np.cumsum([len(x) // 4 for x in packed[a:b]])
+            for at, packed in parts(batch.column(2).fill_null(b"")):
+                ids = np.frombuffer(b"".join(packed), "<u4")
+                cuts = np.cumsum([len(x) // 4 for x in packed])
                 yield pa.RecordBatch.from_arrays(
                     [
-                        batch.column(0)[a:b],
-                        batch.column(1)[a:b],
+                        batch.column(0)[at],
+                        batch.column(1)[at],
                         pa.array([x[:-1].decode() for x in spell(decimals, ids, cuts)], pa.string()),
                         pa.array([x.decode("utf-8", "replace") for x in spell(texts, ids, cuts)], pa.string()),
                     ],
