@@ -21,6 +21,8 @@ from cadastre.llm import chunks as C
 
 #: Text that a task counts at once.
 SHARD_BYTES = 32 << 20
+#: Words that are sorted at once.
+WORDS_AT_ONCE = 1 << 18
 _RANK_BITS = 40
 
 
@@ -31,14 +33,26 @@ def count_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray, np.n
     A word is a run of characters other than ASCII white space, taken as it stands.
     """
     split = pc.ascii_split_whitespace(texts)
-    words = split.flatten()
-    of_text = np.repeat(np.arange(len(texts)), np.diff(split.offsets.to_numpy()))
-    filled = pc.greater(pc.binary_length(words), 0)
-    coded = words.filter(filled).dictionary_encode()
-    n_words = max(len(coded.dictionary), 1)
-    cells = of_text[filled.to_numpy(zero_copy_only=False)] * n_words + coded.indices.to_numpy()
-    cells, counts = np.unique(cells, return_counts=True)
-    return coded.dictionary, np.bincount(cells // n_words, minlength=len(texts)), cells % n_words, counts
+    ends = split.offsets.to_numpy()
+    coded = split.flatten().dictionary_encode()
+    words, places = coded.dictionary, coded.indices.to_numpy()
+    del split, coded
+    # Between two white spaces lies an empty word, which is none.
+    empty = pc.index(words, "").as_py()
+    n_words = max(len(words), 1)
+    lengths, terms, counts = [], [], []
+    first = 0
+    while first < len(texts):
+        stop = max(first + 1, int(np.searchsorted(ends, ends[first] + WORDS_AT_ONCE, side="right")) - 1)
+        text = np.repeat(np.arange(stop - first), np.diff(ends[first : stop + 1]))
+        cells, n = np.unique(text * n_words + places[ends[first] : ends[stop]], return_counts=True)
+        text, term = np.divmod(cells, n_words)
+        filled = term != empty
+        lengths.append(np.bincount(text[filled], minlength=stop - first))
+        terms.append(term[filled].astype(np.int32))
+        counts.append(n[filled].astype(np.int32))
+        first = stop
+    return words, *map(np.concatenate, (lengths, terms, counts))
 
 
 def _count_shards(docs: DataFrame) -> DataFrame:
