@@ -29,6 +29,7 @@ WHITE_SPACE_CHARS = (
 )
 _ISO_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
 _COMPACT_DATE = r"^[0-9]{8}$"
+_WRITTEN_DATE = r"^[0-9]{2}/[0-9]{2}/[0-9]{4}$"
 _AMOUNT = r"^([0-9]+[.]?[0-9]*|[.][0-9]+)$"
 MONEY_TYPE = "decimal(20,2)"
 
@@ -113,6 +114,12 @@ def clean_date(c: str | Column) -> Column:
     return date_in_range(parse_date_text(clean_text(c)))
 
 
+def parse_written_date(c: str | Column) -> Column:
+    """``DD/MM/YYYY``, as exports write dates, naming a real day in 1900-2100."""
+    s = clean_text(c)
+    return date_in_range(F.when(s.rlike(_WRITTEN_DATE), F.try_to_date(s, "dd/MM/yyyy")))
+
+
 def parse_money_text(s: Column) -> Column:
     """Already-cleaned text with a decimal comma or point to
     ``decimal(20,2)``; signs, grouping and junk give NULL."""

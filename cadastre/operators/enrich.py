@@ -32,7 +32,8 @@ def first_per_key(df: DataFrame, key: str, count_col: str | None = None) -> Data
     if count_col:
         aggs.append(F.count(F.lit(1)).alias(count_col))
     grouped = df.groupBy(key).agg(*aggs)
-    out = [F.col(f"_first.{c}").alias(c) for c in cols]
+    # The grouping column itself, so that a join on the key reuses the partitioning.
+    out = [F.col(c) if c == key else F.col(f"_first.{c}").alias(c) for c in cols]
     if count_col:
         out.append(F.col(count_col))
     return grouped.select(*out)

@@ -77,10 +77,10 @@ def table_path(out_dir: str, table: str) -> str:
 
 
 def loaded_row_counts(spark: SparkSession, out_dir: str, tables=L.ALL_TABLES) -> DataFrame:
-    """(table_name, rows) of each table with a committed version under ``out_dir``."""
+    """(table_name, rows) of each finished table under ``out_dir``."""
     parts = []
     for t in tables:
-        if sinks.committed_versions(spark, table_path(out_dir, t)):
+        if sinks.is_written(spark, table_path(out_dir, t)):
             df = sinks.read_current(spark, table_path(out_dir, t))
             parts.append(df.agg(F.lit(t).alias("table_name"), F.count(F.lit(1)).cast("bigint").alias("rows")))
     if not parts:
@@ -133,7 +133,7 @@ def reload_divergent(
     reloads = {t: 0 for t in L.ALL_TABLES}
     for _ in range(max_rounds):
         loaded = {r["table_name"]: r["rows"] for r in loaded_row_counts(spark, out_dir).collect()}
-        # A table with source records but no loaded version differs too. One
+        # A table with source records that was never loaded differs too. One
         # without a source file in the snapshot keeps its rows.
         divergent = [
             t for t in sorted(set(loaded) | set(src_counts))

@@ -521,6 +521,17 @@ def search_companies(
     return docs.orderBy("_place").select(*D.DOCUMENT_COLUMNS)
 
 
+def filtered_companies(spark: SparkSession, tables_dir: str, **filters) -> DataFrame:
+    """The company documents of all sites passing the filters of ``search_companies``, in no order.
+
+    The company tables are cut to the roots of these sites before they are joined."""
+    r = _registry(spark, tables_dir)
+    sites = _company_search_sites(r, filters)
+    roots = sites.select("cnpj_basico")
+    emp, sim, soc = (t.join(roots, "cnpj_basico", "left_semi") for t in (r.empresas, r.simples, r.socios))
+    return D.company_documents(sites, emp, sim, soc, r.code_lists).select(*D.DOCUMENT_COLUMNS)
+
+
 def search_companies_total(spark: SparkSession, tables_dir: str, **filters) -> DataFrame:
     """Exact number of distinct sites passing the company-search filters."""
     r = _registry(spark, tables_dir)

@@ -15,10 +15,19 @@ from pyspark.sql import functions as F
 
 from cadastre import layouts as L
 from cadastre import sinks
-from cadastre.functions.cleaning import clean_code, clean_date, clean_text, compose_cnpj, format_date
+from cadastre.functions.cleaning import (
+    clean_code,
+    clean_date,
+    clean_money,
+    clean_text,
+    compose_cnpj,
+    format_date,
+    parse_written_date,
+)
 from cadastre.operators import audits as A
 from cadastre.operators import documents as D
 from cadastre.operators.loads import load_code_list, load_table
+from cadastre.operators.references import audit_references as find_orphans
 from cadastre.session import configure, scratch_path
 from cadastre.sources.registry import Registry, read_table
 
@@ -81,7 +90,7 @@ def load_code_lists(spark: SparkSession, tables_dir: str) -> DataFrame:
 def table_refresh(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
     """Replace the typed company table at ``target`` whole with a fresh load.
 
-    Each run writes a new version that readers switch to at job commit, so a
+    The new version takes the table's place once it is written whole, so a
     failed run leaves the previous version readable."""
     target = target or scratch_path(spark, "empresas-current")
     sinks.table_refresh(load_table(_raw(spark, tables_dir, "empresas"), "empresas"), target)
@@ -125,7 +134,8 @@ def _read_export(spark: SparkSession, path: str) -> DataFrame:
     return (
         spark.read.schema(schema)
         .option("sep", ";").option("quote", '"').option("escape", '"')
-        .option("multiLine", "true").option("encoding", "UTF-8")
+        # Values may hold carriage returns, so the line end must not be guessed.
+        .option("multiLine", "true").option("lineSep", "\n").option("encoding", "UTF-8")
         .option("mode", "FAILFAST")
         .csv(path)
     )
@@ -140,20 +150,19 @@ def normalized_csv_export(spark: SparkSession, tables_dir: str, target: str | No
     return back.select(*[F.coalesce(F.col(c), F.lit("")).alias(c) for c in L.ESTABELECIMENTOS_FIELDS])
 
 
-def retype_columns(df: DataFrame, date_cols, codes: dict[str, int]) -> DataFrame:
+def retype_columns(df: DataFrame, date_cols, codes: dict[str, int], money_cols=()) -> DataFrame:
     """Text columns of a reloaded dump to typed ones: DD/MM/YYYY text to
-    dates (a column already of date type is left unchanged), codes padded,
-    other text cleaned."""
+    dates and amounts to decimals (a column that has its type already is left
+    unchanged), codes padded, other text cleaned."""
     types = dict(df.dtypes)
     out = []
     for name in df.columns:
-        if name in date_cols:
-            if types[name] == "date":
-                out.append(F.col(name))
-            else:
-                s = clean_text(name)
-                out.append(F.when(s.rlike(r"^[0-9]{2}/[0-9]{2}/[0-9]{4}$"),
-                                  F.try_to_date(s, "dd/MM/yyyy")).alias(name))
+        if types[name] != "string":
+            out.append(F.col(name))
+        elif name in date_cols:
+            out.append(parse_written_date(name).alias(name))
+        elif name in money_cols:
+            out.append(clean_money(name).alias(name))
         elif name in codes:
             out.append(clean_code(name, codes[name]).alias(name))
         else:
@@ -206,3 +215,9 @@ def audit_constraints(spark: SparkSession, tables_dir: str) -> DataFrame:
     configure(spark)
     r = Registry.open(spark, tables_dir)
     return A.audit_constraints({t: r.table(t) for t in L.ALL_TABLES})
+
+
+def audit_references(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Values of every reference between the loaded tables that point to nothing."""
+    configure(spark)
+    return find_orphans(Registry.open(spark, tables_dir).table)

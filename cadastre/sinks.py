@@ -1,11 +1,11 @@
 """Writing typed tables: whole-table replacement, clustered layout, CSV and
 JSON exports.
 
-A replaced table lives in versioned folders ``<path>/version=<id>``. A new
-version becomes visible only when Spark's job commit has moved its files out
-of ``_temporary`` and written ``_SUCCESS``; readers take the newest committed
-version. A failed or interrupted write therefore never hides the previous
-version, and earlier versions stay untouched.
+A replaced table is a plain Parquet folder that any reader opens by its path.
+A new version is first written whole to a hidden folder beside it. Only then
+the two change places: the table's folder gets a hidden name, and the new one
+takes its path. A failed write never touches the table, a failed exchange is
+undone, and `restore_previous` brings the last version back.
 """
 
 from __future__ import annotations
@@ -25,38 +25,66 @@ def hadoop_fs(spark: SparkSession, path: str):
     return jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), jpath
 
 
-def committed_versions(spark: SparkSession, path: str) -> list[str]:
-    """Names of the committed version folders of a replaced table, oldest first."""
+def is_written(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` holds a table whose write was finished."""
     fs, jpath = hadoop_fs(spark, path)
-    if not fs.exists(jpath):
-        return []
-    names = []
-    for status in fs.listStatus(jpath):
-        name = status.getPath().getName()
-        if status.isDirectory() and name.startswith("version="):
-            if fs.exists(spark.sparkContext._jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-                names.append(name)
-    return sorted(names)
-
-
-def table_refresh(df: DataFrame, path: str, partition_by: list[str] | None = None) -> str:
-    """Replace the table at ``path`` whole with ``df``; returns the folder of
-    the new version. Readers switch to it atomically at job commit."""
-    version = f"version={int(time.time() * 1000):015d}-{uuid.uuid4().hex[:8]}"
-    target = f"{path.rstrip('/')}/{version}"
+    return fs.exists(spark.sparkContext._jvm.org.apache.hadoop.fs.Path(jpath, "_SUCCESS"))
+
+
+def _beside(path: str, purpose: str) -> str:
+    """A new hidden folder in the folder of ``path``; later ones sort last."""
+    parent, name = path.rstrip("/").rsplit("/", 1)
+    return f"{parent}/.{name}.{purpose}-{int(time.time() * 1000):015d}-{uuid.uuid4().hex[:8]}"
+
+
+def _exchange(spark: SparkSession, new: str, path: str) -> None:
+    """Give the folder ``new`` the place of the table at ``path``, which is kept hidden."""
+    fs, live = hadoop_fs(spark, path)
+    _, staged = hadoop_fs(spark, new)
+    _, earlier = hadoop_fs(spark, _beside(path, "earlier"))
+    replaced = fs.exists(live)
+    if replaced and not fs.rename(live, earlier):
+        raise OSError(f"can't replace the table at {path}")
+    moved = False
+    try:
+        moved = fs.rename(staged, live)
+    finally:
+        if not moved and replaced:
+            fs.rename(earlier, live)
+    if not moved:
+        raise OSError(f"can't move the new version to {path}")
+
+
+def table_refresh(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
+    """Replace the table at ``path`` whole with ``df``.
+
+    The new version may be computed from the old one. A query that is reading the
+    table during the exchange has to be run again.
+    """
+    staged = _beside(path, "new")
     writer = df.write.mode("errorifexists").option("compression", "zstd")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    writer.parquet(target)
-    return target
+    writer.parquet(staged)
+    _exchange(df.sparkSession, staged, path)
+
+
+def restore_previous(spark: SparkSession, path: str) -> None:
+    """Bring back the version that the last refresh replaced; the present one is kept hidden."""
+    fs, jpath = hadoop_fs(spark, path)
+    mark = f".{jpath.getName()}.earlier-"
+    names = [status.getPath().getName() for status in fs.listStatus(jpath.getParent())]
+    earlier = sorted(name for name in names if name.startswith(mark))
+    if not earlier:
+        raise FileNotFoundError(f"no earlier version of {path}")
+    _exchange(spark, f"{jpath.getParent()}/{earlier[-1]}", path)
 
 
 def read_current(spark: SparkSession, path: str) -> DataFrame:
-    """The newest committed version of a table written by ``table_refresh``."""
-    versions = committed_versions(spark, path)
-    if not versions:
-        raise FileNotFoundError(f"no committed version under {path}")
-    return spark.read.parquet(f"{path.rstrip('/')}/{versions[-1]}")
+    """The table at ``path`` as ``table_refresh`` left it."""
+    if not is_written(spark, path):
+        raise FileNotFoundError(f"no finished table at {path}")
+    return spark.read.parquet(path)
 
 
 def clustered_write(

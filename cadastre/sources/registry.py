@@ -5,12 +5,12 @@ A folder may hold a table in either of two forms:
 - raw: ``<dir>/<name>.parquet``, all strings as the dumps deliver them; the
   loads are applied as lazy projections, so a query runs straight over a
   raw snapshot;
-- typed: ``<dir>/<name>/version=...``, written by the load jobs; the newest
-  committed version is read, and filters on cleaned codes reach the Parquet
-  scan (row-group statistics, partition pruning).
+- typed: ``<dir>/<name>``, written by the load jobs; filters on cleaned codes
+  reach the Parquet scan (row-group statistics, partition pruning).
 
 ``Registry.open`` takes, per table, the typed form when present, else the raw
-one; ``from_raw`` and ``from_typed`` force one form.
+one; ``from_raw`` and ``from_typed`` force one form. ``from_catalog`` reads
+tables that are registered by name, such as those divided by company.
 """
 
 from __future__ import annotations
@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cadastre import layouts as L
 from cadastre.operators.loads import load_table
-from cadastre.sinks import committed_versions, read_current
+from cadastre.sinks import is_written, read_current
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -51,6 +51,13 @@ class Registry:
     def from_typed(cls, spark: SparkSession, tables_dir: str) -> "Registry":
         return cls(spark, tables_dir, typed=True)
 
+    @classmethod
+    def from_catalog(cls, spark: SparkSession, names: dict[str, str], tables_dir: str) -> "Registry":
+        """The typed tables registered under ``names``; the others from ``tables_dir``."""
+        registry = cls(spark, tables_dir)
+        registry._cache = {table: spark.table(name) for table, name in names.items()}
+        return registry
+
     def table(self, name: str) -> DataFrame:
         if name not in L.ALL_TABLES:
             raise ValueError(f"unknown registry table: {name}")
@@ -58,7 +65,7 @@ class Registry:
             folder = f"{self._dir.rstrip('/')}/{name}"
             typed = self._typed
             if typed is None:
-                typed = bool(committed_versions(self._spark, folder))
+                typed = is_written(self._spark, folder)
             if typed:
                 self._cache[name] = read_current(self._spark, folder)
             else:
