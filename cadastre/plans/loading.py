@@ -96,16 +96,19 @@ def registry_load(
     tables: tuple[str, ...] | None = None,
 ) -> DataFrame:
     """Load one landed snapshot into typed tables under ``out_dir``, each
-    replaced whole. Unreadable archives are logged and skipped.
+    replaced whole. Unreadable archives are skipped, logged and listed in the
+    table ``load_errors`` beside the others (see ``load_errors``).
 
     Returns per table: files (readable files or members loaded), records
     (logical records parsed) and rows_written (rows in the written table).
     """
     configure(spark)
     staged, snapshot = stage_records(spark, landed, snapshot)
-    failed = [r["path"] for r in LD.source_rows(staged).where(F.col("status") == "failed").select("path").collect()]
-    for path in failed:
-        log.warning("unreadable archive skipped: %s", path)
+    failed = LD.source_rows(staged).where(F.col("status") == "failed").select("path", "reason")
+    listed = snapshot_files(landed, snapshot)[0].select("path", "snapshot", "table_name", "length")
+    sinks.table_refresh(listed.join(failed, "path"), table_path(out_dir, "load_errors"))
+    for row in load_errors(spark, out_dir).select("path", "reason").toLocalIterator():
+        log.warning("unreadable archive skipped: %s (%s)", row.path, row.reason)
     counts = A.count_logical_records(staged)
     present = [r["table_name"] for r in counts.select("table_name").collect()]
     wanted = [t for t in present if t in L.ALL_TABLES and (tables is None or t in tables)]
@@ -116,6 +119,12 @@ def registry_load(
     )
 
 
+def load_errors(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Archives that the last load into ``out_dir`` could not read: ``path``,
+    ``snapshot``, ``table_name`` by the file's name, ``length`` and ``reason``."""
+    return sinks.read_current(spark, table_path(out_dir, "load_errors"))
+
+
 def reload_divergent(
     spark: SparkSession, landed: DataFrame, out_dir: str, snapshot: str | None = None,
     max_rounds: int = 3,
@@ -182,14 +191,10 @@ def zip_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def failed_files(spark: SparkSession, tables_dir: str, snapshot: str | None = None) -> DataFrame:
-    """Archives of a snapshot (default the newest) that a load can't read, with the reason."""
-    configure(spark)
-    landed = read_landed(spark, tables_dir)
-    files, _ = snapshot_files(landed, snapshot)
-    failed = LD.source_rows(LD.parse_landed(files, tables=())).where(F.col("status") == "failed").select("path").distinct()
-    reason = F.lit("the archive is damaged or incomplete: its members can't be read")
-    listed = files.select("path", "snapshot", "table_name").join(landed.select("path", "length"), "path")
-    return listed.join(failed, "path", "left_semi").withColumn("reason", reason)
+    """Load a snapshot (default the newest) and return its report of unreadable archives."""
+    out_dir = scratch_path(spark, "registry")
+    registry_load(spark, read_landed(spark, tables_dir), out_dir, snapshot)
+    return load_errors(spark, out_dir)
 
 
 def csv_encoding_fallback(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -129,6 +129,7 @@ PARSED_SCHEMA = T.StructType([
     T.StructField("member", T.StringType()),
     T.StructField("table_name", T.StringType()),
     T.StructField("status", T.StringType()),
+    T.StructField("reason", T.StringType()),
     T.StructField("bytes", T.LongType()),
     T.StructField("utf8_ok", T.BooleanType()),
     T.StructField("cp1252_ok", T.BooleanType()),
@@ -141,7 +142,7 @@ PARSED_SCHEMA = T.StructType([
 
 _ARROW_SCHEMA = pa.schema([
     ("path", pa.string()), ("member", pa.string()), ("table_name", pa.string()),
-    ("status", pa.string()), ("bytes", pa.int64()), ("utf8_ok", pa.bool_()),
+    ("status", pa.string()), ("reason", pa.string()), ("bytes", pa.int64()), ("utf8_ok", pa.bool_()),
     ("cp1252_ok", pa.bool_()), ("encoding", pa.string()), ("record_number", pa.int64()),
     ("n_fields", pa.int32()), ("malformed_rank", pa.int32()), ("fields", pa.list_(pa.string())),
 ])
@@ -203,10 +204,10 @@ def iter_records(stream, encoding: str) -> Iterator[list[str]]:
 BATCH_ROWS = 8192
 
 
-def _source_batch(path, member, table, status, total=None, utf8_ok=None, cp_ok=None, encoding=None):
+def _source_batch(path, member, table, status, total=None, utf8_ok=None, cp_ok=None, encoding=None, reason=None):
     """One source row (record columns NULL)."""
     return pa.RecordBatch.from_pydict({
-        "path": [path], "member": [member], "table_name": [table], "status": [status],
+        "path": [path], "member": [member], "table_name": [table], "status": [status], "reason": [reason],
         "bytes": [total], "utf8_ok": [utf8_ok], "cp1252_ok": [cp_ok], "encoding": [encoding],
         "record_number": [None], "n_fields": [None], "malformed_rank": [None], "fields": [None],
     }, schema=_ARROW_SCHEMA)
@@ -218,7 +219,7 @@ def _record_batch(path, member, table, encoding, first, rows, ranks):
     n = len(rows)
     return pa.RecordBatch.from_pydict({
         "path": [path] * n, "member": [member] * n, "table_name": [table] * n,
-        "status": ["ok"] * n, "bytes": [None] * n, "utf8_ok": [None] * n,
+        "status": ["ok"] * n, "reason": [None] * n, "bytes": [None] * n, "utf8_ok": [None] * n,
         "cp1252_ok": [None] * n, "encoding": [encoding] * n,
         "record_number": list(range(first, first + n)),
         "n_fields": [len(r) for r in rows],
@@ -229,7 +230,7 @@ def _record_batch(path, member, table, encoding, first, rows, ranks):
 
 def _sources(path: str, kind: str, content: bytes):
     """(member, table_name, bytes, utf8_ok, cp1252_ok, opener) per readable
-    source of one landed file; ``None`` for an archive that fails."""
+    source of one landed file; for an archive that fails, the reason as text."""
     if kind != "zip":
         def opener():
             return io.BytesIO(content)
@@ -245,8 +246,9 @@ def _sources(path: str, kind: str, content: bytes):
             total, utf8_ok, cp_ok = _scan_bytes(opener)
             out.append((info.filename, _route(info.filename.rsplit("/", 1)[-1]), total, utf8_ok, cp_ok, opener))
         return out
-    except Exception:
-        return None
+    except Exception as problem:
+        # Damaged data can raise almost anything in the decompressors.
+        return f"{type(problem).__name__}: {problem}"
 
 
 def _parse_batches(batches: Iterator[pa.RecordBatch], tables: tuple[str, ...]) -> Iterator[pa.RecordBatch]:
@@ -257,8 +259,8 @@ def _parse_batches(batches: Iterator[pa.RecordBatch], tables: tuple[str, ...]) -
         for i, path in enumerate(paths):
             content = contents[i].as_py()
             sources = _sources(path, kinds[i], content)
-            if sources is None:
-                yield _source_batch(path, None, None, "failed")
+            if isinstance(sources, str):
+                yield _source_batch(path, None, None, "failed", reason=sources)
                 continue
             for member, table, total, utf8_ok, cp_ok, opener in sources:
                 encoding = "utf-8" if utf8_ok else "latin-1"
@@ -290,7 +292,7 @@ def parse_landed(files: DataFrame, tables: tuple[str, ...] = L.ALL_TABLES) -> Da
     Returns one *source row* per readable file or archive member (record
     columns NULL; ``status`` ok, with byte count, UTF-8 and Windows-1252
     checks and the chosen encoding), one failed row per unreadable archive
-    (``member``, ``table_name`` and ``bytes`` NULL), and one *record row* per
+    with its ``reason`` (``member``, ``table_name`` and ``bytes`` NULL), and one *record row* per
     logical record of each source routed to one of the tables (``record_number`` from 1, ``fields`` with empty
     fields as NULL, ``malformed_rank`` the record's place among the source's
     records whose field count differs from the layout, else NULL). A source
