@@ -10,6 +10,8 @@ one task; only the few malformed examples per file pass through a window.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -251,28 +253,25 @@ def audit_accents(tables: dict[str, DataFrame], columns: dict[str, tuple[str, ..
     letters = sorted(L.PORTUGUESE_ACCENTS)
     parts = []
     for table, cols in columns.items():
-        df = tables[table]
+        aggs, rows = [], []
         for c in cols:
             v = F.col(c)
-            aggs = [
-                F.lit(table).alias("table_name"),
-                F.lit(c).alias("column_name"),
-                F.count(v).cast("bigint").alias("non_null"),
-                F.count_if(v.rlike(ACCENT_CLASS)).cast("bigint").alias("with_accents"),
-                F.count_if(v.contains(REPLACEMENT_CHAR)).cast("bigint").alias("with_replacement"),
+            aggs += [
+                F.count(v).alias(f"{c}_non_null"),
+                F.count_if(v.rlike(ACCENT_CLASS)).alias(f"{c}_with_accents"),
+                F.count_if(v.contains(REPLACEMENT_CHAR)).alias(f"{c}_with_replacement"),
+                F.array_compact(
+                    F.array(*[F.when(F.max(F.coalesce(v.contains(ch), F.lit(False))), F.lit(ch)) for ch in letters])
+                ).alias(f"{c}_accents"),
             ]
-            aggs += [F.max(F.coalesce(v.contains(ch), F.lit(False))).alias(f"_has_{i}") for i, ch in enumerate(letters)]
-            row = df.agg(*aggs)
-            seen = F.filter(
-                F.array(*[F.when(F.col(f"_has_{i}"), F.lit(ch)) for i, ch in enumerate(letters)]),
-                lambda x: x.isNotNull(),
-            )
-            parts.append(row.select("table_name", "column_name", "non_null", "with_accents",
-                                    "with_replacement", seen.alias("accents")))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+            figures = ("non_null", "with_accents", "with_replacement", "accents")
+            rows.append(F.struct(
+                F.lit(table).alias("table_name"), F.lit(c).alias("column_name"),
+                *[F.col(f"{c}_{figure}").alias(figure) for figure in figures],
+            ))
+        # All columns of a table in one scan.
+        parts.append(tables[table].agg(*aggs).select(F.inline(F.array(*rows))))
+    return reduce(DataFrame.unionByName, parts)
 
 
 KEY_COLUMNS = {
@@ -289,30 +288,22 @@ def audit_constraints(tables: dict[str, DataFrame]) -> DataFrame:
     parts = []
     for table, df in tables.items():
         key = KEY_COLUMNS.get(table)
+        wide = {c: F.count_if(F.length(c) > w) for c, w in L.TEXT_WIDTHS.get(table, {}).items()}
+        rules = [("too_wide", c, F.sum(f"_wide_{c}") if key else found) for c, found in wide.items()]
         if key is not None:
-            dup = (
-                df.where(F.col(key).isNotNull()).groupBy(key).count().where(F.col("count") > 1)
-                .agg(F.count(F.lit(1)).cast("bigint").alias("violations"))
-                .select(F.lit(table).alias("table_name"), F.lit(key).alias("column_name"),
-                        F.lit("duplicate_key").alias("rule"), "violations")
-            )
-            parts.append(dup)
-        widths = L.TEXT_WIDTHS.get(table, {})
-        aggs = []
-        if key is not None:
-            aggs.append(F.count_if(F.col(key).isNull()).cast("bigint").alias(f"null_key|{key}"))
-        for c, w in widths.items():
-            aggs.append(F.count_if(F.length(F.col(c)) > w).cast("bigint").alias(f"too_wide|{c}"))
-        if aggs:
-            row = df.agg(*aggs)
-            stack = F.explode(F.array(*[
-                F.struct(F.lit(a.split("|")[1]).alias("column_name"), F.lit(a.split("|")[0]).alias("rule"),
-                         F.col(f"`{a}`").alias("violations"))
-                for a in row.columns
-            ]))
-            parts.append(row.select(stack.alias("_r")).select(
-                F.lit(table).alias("table_name"), "_r.column_name", "_r.rule", "_r.violations"))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out.where(F.col("violations") > 0)
+            # One scan and one shuffle: wide values are counted per key on the way.
+            df = df.groupBy(key).agg(F.count(F.lit(1)).alias("_rows"), *[n.alias(f"_wide_{c}") for c, n in wide.items()])
+            missing = F.col(key).isNull()
+            rules += [
+                ("duplicate_key", key, F.count_if(~missing & (F.col("_rows") > 1))),
+                ("null_key", key, F.sum(F.when(missing, F.col("_rows")))),
+            ]
+        if rules:
+            rows = [
+                F.struct(F.lit(table).alias("table_name"), F.lit(c).alias("column_name"), F.lit(rule).alias("rule"),
+                         F.col(f"{rule}_{c}").alias("violations"))
+                for rule, c, _ in rules
+            ]
+            totals = df.agg(*[n.alias(f"{rule}_{c}") for rule, c, n in rules])
+            parts.append(totals.select(F.inline(F.array(*rows))))
+    return reduce(DataFrame.unionByName, parts).where(F.col("violations") > 0)

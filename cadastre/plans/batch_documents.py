@@ -7,27 +7,11 @@ from pyspark.sql import functions as F
 
 from cadastre import layouts as L
 from cadastre.operators import documents as D
-from cadastre.operators.enrich import first_per_key
+from cadastre.operators.enrich import first_per_key, only_companies
 from cadastre.plans.registry_queries import resolve_site_keys
 from cadastre.session import configure
 from cadastre.sources.registry import Registry
 
-#: So many company roots are still written into the scans as a list.
-LISTED_ROOTS = 1000
-
-
-def only_companies(tables: dict[str, DataFrame], roots: DataFrame) -> dict[str, DataFrame]:
-    """The rows of each table whose company is in `roots`.
-
-    A short list of roots becomes a filter of the scans, which skips parts and row
-    groups without them. A longer one is joined, and its size decides how.
-    """
-    listed = [r[0] for r in roots.limit(LISTED_ROOTS + 1).collect()]
-    if len(listed) <= LISTED_ROOTS:
-        return {name: df.where(F.col("cnpj_basico").isin(listed)) for name, df in tables.items()}
-    return {name: df.join(roots, "cnpj_basico", "left_semi") for name, df in tables.items()}
-
-
 def documents_for_keys(registry: Registry, requests: DataFrame, col: str = "requested") -> DataFrame:
     """One row per request: `requested`, `cnpj`, `status`, `estabelecimento` and `empresa`.
 

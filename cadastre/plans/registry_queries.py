@@ -33,25 +33,21 @@ def active_head_offices_sp_simples(spark: SparkSession, tables_dir: str, limit:
     """Active head offices in SP whose company opted for Simples, with legal
     name, city description and partner count; first ``limit`` by key.
 
-    The site filters reach the scan; only the matching sites meet the
-    company, tax-option and partner-count sides, each reduced to one row per
-    root before the join.
+    The keys are found first. Only the companies of these few sites are then
+    read from the company and partner tables.
     """
     r = _registry(spark, tables_dir)
     sites = r.estabelecimentos.where(
         (F.col("uf") == "SP") & (F.col("situacao_cadastral") == "02") & (F.col("matriz_filial") == "1")
     ).select("cnpj", "cnpj_basico", "municipio")
-    # Key propagation: the company-side tables only matter for the roots of
-    # the filtered sites, so they are cut to those roots before any aggregate.
-    roots = sites.select("cnpj_basico")
-    simples = r.simples.join(roots, "cnpj_basico", "left_semi")
-    empresas = r.empresas.join(roots, "cnpj_basico", "left_semi")
-    socios = r.socios.select("cnpj_basico").join(roots, "cnpj_basico", "left_semi")
-    opted = E.first_per_key(simples, "cnpj_basico").where(F.col("opcao_simples") == "S")
-    sites = sites.join(opted.select("cnpj_basico"), "cnpj_basico", "left_semi")
-    sites = E.join_company(sites, empresas, ["razao_social"])
+    opted = E.first_per_key(r.simples, "cnpj_basico").where(F.col("opcao_simples") == "S")
+    found = sites.join(opted.select("cnpj_basico"), "cnpj_basico", "left_semi")
+    work_dir(spark)
+    sites = found.orderBy(F.col("cnpj").asc_nulls_first()).limit(limit).checkpoint()
+    companies = E.only_companies({"emp": r.empresas, "soc": r.socios}, sites.select("cnpj_basico").distinct())
+    sites = E.join_company(sites, companies["emp"], ["razao_social"])
     sites = E.describe(sites, r.code_list("municipios"), "municipio", "municipio_desc")
-    sites = E.join_partner_count(sites, socios)
+    sites = E.join_partner_count(sites, companies["soc"])
     out = sites.select("cnpj", "razao_social", "municipio", "municipio_desc", "qtd_socios")
     order = [F.col("cnpj").asc_nulls_first(), F.col("razao_social").asc_nulls_first()]
     return out.orderBy(*order).limit(limit)

@@ -47,6 +47,18 @@ SELECT by_uf, by_division, by_porte, uf, division, porte, sum(sites)::BIGINT AS
 FROM c GROUP BY ALL"""
 
 
+CORPORATE_GROUPS_SQL = f"""{REGISTRY_CTES.replace("WITH", "WITH RECURSIVE", 1)},
+d AS (SELECT regexp_replace(cnpj_cpf_socio, '[^0-9]', '', 'g') AS partner, cnpj_basico AS company FROM soc),
+l AS (SELECT DISTINCT left(partner, 8) AS owner, company FROM d
+      WHERE length(partner) = 14 AND company IS NOT NULL AND left(partner, 8) <> company),
+e AS (SELECT owner AS a, company AS b FROM l UNION SELECT company, owner FROM l),
+r AS (SELECT a AS node, a AS reached FROM e UNION SELECT r.node, e.b FROM r JOIN e ON e.a = r.reached),
+g AS (SELECT node, min(reached) AS group_id, count(*)::BIGINT AS group_size FROM r GROUP BY node)
+SELECT node AS cnpj_basico, group_id, group_size,
+  (SELECT count(*) FROM l WHERE company = node)::BIGINT AS owners,
+  (SELECT count(*) FROM l WHERE owner = node)::BIGINT AS holdings FROM g"""
+
+
 def _references_sql() -> str:
     loaded = {"empresas": "emp", "estabelecimentos": "est", "socios": "soc", "simples": "sim"}
     parts = []
@@ -68,5 +80,6 @@ STATISTICS_SQL = {
     "search_facets": SEARCH_FACETS_SQL,
     "site_openings_closings": SITE_OPENINGS_CLOSINGS_SQL,
     "registry_statistics": REGISTRY_STATISTICS_SQL,
+    "corporate_groups": CORPORATE_GROUPS_SQL,
     "audit_references": AUDIT_REFERENCES_SQL,
 }

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
+from cadastre.operators import enrich
 from cadastre.plans import batch_documents as BD
 from cadastre.plans import registry_queries as Q
 from cadastre.plans.by_company import write_by_company
@@ -37,7 +38,7 @@ def test_many_requests_equal_few(spark, sf_dir, monkeypatch):
     registry = Registry.open(spark, sf_dir)
     keys = [r.cnpj for r in registry.estabelecimentos.select("cnpj").orderBy("cnpj").limit(40).collect()]
     listed = BD.documents_for_keys(registry, requests(spark, keys)).collect()
-    monkeypatch.setattr(BD, "LISTED_ROOTS", 1)
+    monkeypatch.setattr(enrich, "LISTED_ROOTS", 1)
     joined = BD.documents_for_keys(registry, requests(spark, keys)).collect()
     assert len(listed) == 40 and sorted(listed, key=repr) == sorted(joined, key=repr)
 
