@@ -12,7 +12,7 @@ candidate is then verified by its exact edit distance over the whole item.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
-from itertools import chain, islice
+from itertools import chain, count, islice
 
 import numpy as np
 import pyarrow as pa
@@ -25,8 +25,13 @@ from cadastre.llm import chunks as C
 from cadastre.llm.pieces import groups
 
 MIN_SIMILARITY = 0.8
+#: Shorter items must match word for word.
 MIN_WORDS = 8
-PLACES = 6
+#: Shorter items need to agree in fewer samples of a walk, which then spans fewer words.
+LONG_WORDS = 20
+SHORT_SAMPLES = 5
+#: A walk begins at every word of an item that has so many words left.
+LEAST_WALKED = 5
 WALKS = 3
 STEPS = 12
 SAMPLED = 8
@@ -78,37 +83,45 @@ class Items:
     """Benchmark items with the keys of their walks."""
 
     def __init__(self, ids: list, texts: list[bytes]):
-        words = [words_of(t) for t in texts]
-        keep = [k for k, w in enumerate(words) if len(w) >= MIN_WORDS]
-        self.ids = [ids[k] for k in keep]
-        self.words = [_hash([words[k]]) for k in keep]
-        self.starts = [np.unique(np.linspace(0, len(w) - MIN_WORDS, PLACES).astype(np.int64)) for w in self.words]
+        self.ids = ids
+        self.words = [_hash([words_of(t)]) for t in texts]
+        self.vocabulary = [frozenset(w.tolist()) for w in self.words]
+        self.exact = {
+            n: self._sorted(np.array([_windows(self.words[k], n)[0] for k in owners]), np.array(owners))
+            for n in range(1, MIN_WORDS)
+            if (owners := [k for k, w in enumerate(self.words) if len(w) == n])
+        }
+        self.starts = [np.arange(len(w) - LEAST_WALKED + 1 if len(w) >= MIN_WORDS else 0) for w in self.words]
         self.tables = [self._table(walk) for walk in range(WALKS)]
 
     def _table(self, walk: int):
-        """For each sampled step a bitmap of the keys so far, and the final keys with their items."""
+        """For each sampled step a bitmap of the keys so far; and the keys by which short
+        and long items are found, by the number of samples, with their items and places."""
         owner = np.repeat(np.arange(len(self.words)), [len(s) for s in self.starts])
         offset = np.concatenate([*self.starts, np.zeros(0, np.int64)])
         text = np.concatenate([*self.words, np.zeros(STEPS, np.uint64)])
         ends = np.cumsum([len(w) for w in self.words]).astype(np.int64)
         first = (np.concatenate([[0], ends[:-1]]) if len(ends) else ends)[owner] + offset
         seen = []
-        final, alive = walk_keys(text, first, walk, lambda key, level: seen.append(key) or np.ones(len(key), bool))
-        inside = first[alive] + STEPS <= ends[owner[alive]] + STEPS - MIN_WORDS
+        walk_keys(text, first, walk, lambda key, alive: seen.append(key) or np.ones(len(key), bool))
         bitmaps = []
         for keys in seen:
             bitmap = np.zeros(1 << 20, bool)
             bitmap[(keys >> np.uint64(44)).astype(np.int64)] = True
             bitmaps.append(bitmap)
-        order = np.argsort(final[inside], kind="stable")
-        return bitmaps, final[inside][order], owner[alive][inside][order], offset[alive][inside][order]
+        long = np.array([len(w) >= LONG_WORDS for w in self.words], bool)[owner]
+        groups_ = {SHORT_SAMPLES: ~long, SAMPLED: long}
+        return bitmaps, {n: self._sorted(seen[n - 1][own], owner[own], offset[own]) for n, own in groups_.items()}
 
+    @staticmethod
+    def _sorted(keys: np.ndarray, *others: np.ndarray) -> tuple[np.ndarray, ...]:
+        order = np.argsort(keys, kind="stable")
+        return keys[order], *(x[order] for x in others)
 
-def walk_keys(text: np.ndarray, at: np.ndarray, walk: int, keep) -> tuple[np.ndarray, np.ndarray]:
-    """Keys of the walks that begin at the places `at`; `keep(keys, level)` drops walks early.
 
-    Returns the keys and the indexes into `at` of the walks that are left.
-    """
+def walk_keys(text: np.ndarray, at: np.ndarray, walk: int, keep: Callable) -> None:
+    """Follow the walks that begin at the places `at`. After every sample, `keep(keys, alive)`
+    gets their keys and indexes into `at`, and says which walks go on."""
     alive = np.arange(len(at))
     place, key = at, np.full(len(at), _A)
     samples = _samples(walk)
@@ -116,10 +129,25 @@ def walk_keys(text: np.ndarray, at: np.ndarray, walk: int, keep) -> tuple[np.nda
         symbols = text[place]
         if step in samples:
             key = _extend(key, symbols)
-            left = keep(key, samples.index(step))
+            left = keep(key, alive)
             alive, place, key, symbols = alive[left], place[left], key[left], symbols[left]
         place = np.minimum(place + _step(symbols, walk, step), len(text) - 1)
-    return key, alive
+
+
+def _windows(text: np.ndarray, n: int) -> np.ndarray:
+    """A key for each run of `n` words."""
+    key = np.full(max(len(text) - n + 1, 0), _A)
+    for k in range(n):
+        key = _extend(key, text[k : k + len(key)])
+    return key
+
+
+def _matches(keys: np.ndarray, key: np.ndarray, at: np.ndarray) -> Iterator[tuple[int, slice]]:
+    """Places whose key is among the sorted `keys`, and where it stands there."""
+    low, high = np.searchsorted(keys, key), np.searchsorted(keys, key, side="right")
+    hit = np.flatnonzero(high > low)
+    for place, a, b in zip(at[hit].tolist(), low[hit].tolist(), high[hit].tolist()):
+        yield place, slice(a, b)
 
 
 def find_in(items: Items, docs: list[list[bytes]], min_similarity: float) -> Iterator[tuple[int, int, int, int]]:
@@ -131,17 +159,32 @@ def find_in(items: Items, docs: list[list[bytes]], min_similarity: float) -> Ite
     best: dict[tuple[int, int], tuple[int, int]] = {}
     tried: set[tuple[int, int]] = set()
     everywhere = np.arange(len(text))
-    for walk in range(WALKS):
-        bitmaps, keys, owners, offsets = items.tables[walk]
-        key, at = walk_keys(
-            text, everywhere, walk, lambda k, level: bitmaps[level][(k >> np.uint64(44)).astype(np.int64)]
-        )
-        low, high = np.searchsorted(keys, key), np.searchsorted(keys, key, side="right")
-        hit = np.flatnonzero(high > low)
-        for place, a, b in zip(at[hit].tolist(), low[hit].tolist(), high[hit].tolist()):
+    for n, (keys, owners) in items.exact.items():
+        windows = _windows(text, n)
+        for place, found in _matches(keys, windows, everywhere[: len(windows)]):
+            doc = int(np.searchsorted(ends, place, side="right"))
+            for item in owners[found].tolist():
+                if place + n <= ends[doc] and np.array_equal(text[place : place + n], items.words[item]):
+                    first = place - int(ends[doc]) + len(docs[doc])
+                    best[doc, item] = min(best.get((doc, item), (0, first)), (0, first))
+    for walk, (bitmaps, tables) in enumerate(items.tables):
+        hits: list[tuple] = []
+        levels = count()
+
+        def look(key: np.ndarray, alive: np.ndarray) -> np.ndarray:
+            level = next(levels)
+            likely = bitmaps[level][(key >> np.uint64(44)).view(np.int64)]
+            if level + 1 in tables:
+                keys, owners, offsets = tables[level + 1]
+                found = _matches(keys, key[likely], alive[likely])
+                hits.extend((place, owners[at], offsets[at]) for place, at in found)
+            return likely
+
+        walk_keys(text, everywhere, walk, look)
+        for place, owners, offsets in hits:
             doc = int(np.searchsorted(ends, place, side="right"))
-            for k in range(a, b):
-                item, begin = int(owners[k]), place - int(offsets[k])
+            for item, offset in zip(owners.tolist(), offsets.tolist()):
+                begin = place - offset
                 if best.get((doc, item), (1, 0))[0] == 0 or (item, begin) in tried:
                     continue
                 tried.add((item, begin))
@@ -149,7 +192,8 @@ def find_in(items: Items, docs: list[list[bytes]], min_similarity: float) -> Ite
                 allowed = int((1 - min_similarity) * len(words) + 1e-9)
                 start = max(begin - allowed, int(ends[doc]) - len(docs[doc]))
                 window = text[start : min(begin + len(words) + allowed, int(ends[doc]))]
-                if np.isin(words, window).sum() < len(words) - allowed:
+                # Every word that the window lacks takes an edit.
+                if len(items.vocabulary[item].difference(window.tolist())) > allowed:
                     continue
                 distance, end = edit_distance(words, window)
                 if distance <= allowed:
@@ -164,8 +208,8 @@ def leaks_column(benchmark: DataFrame, min_similarity: float = MIN_SIMILARITY) -
 
     `benchmark` has `item_id` and `text`. An item is found where at most a share of
     1 - `min_similarity` of its words is edited. Case and punctuation don't count.
-    Items under eight words are too short to tell a leak from chance and match
-    nothing, nor does a null text. A large benchmark is searched in blocks.
+    Items under eight words must match word for word. An item without words is found
+    nowhere, and a null text holds none. A large benchmark is searched in blocks.
     """
     context = benchmark.sparkSession.sparkContext
     rows = benchmark.where("text is not null").select(F.col("item_id").cast("long"), F.col("text").cast("binary"))

@@ -155,7 +155,7 @@ def test_edited_benchmark_passages_are_found(spark, documents):
     docs = [(1, " ".join(words[:50] + edited + words[50:])), (2, " ".join(words)), (3, None), (4, " ".join(item[:10]))]
     benchmark = spark.createDataFrame([(7, " ".join(item).upper()), (8, None), (9, "w1 w2")], "item_id long, text string")
     found = benchmark_leaks.find_leaks(documents(docs), benchmark).collect()
-    assert [(r.doc_id, r.item_id, r.distance) for r in found] == [(1, 7, 3)]
+    assert sorted((r.doc_id, r.item_id, r.distance) for r in found) == [(1, 7, 3), (1, 9, 0), (2, 9, 0)]
 
 
 def test_scores_favour_known_word_pairs(documents):
@@ -220,3 +220,21 @@ def test_vector_links_equal_all_pairs(spark, monkeypatch):
     assert len(found) == len(rows)
     assert np.mean([found[i] == n for i, n in enumerate(links.tolist())]) > 0.998
     assert passes_for(10**6, 0.95, 512) > passes_for(10**4, 0.95, 512) > passes_for(500, 0.95, 512)
+
+
+@pytest.mark.parametrize("size, edits", [(3, 0), (7, 0), (8, 1), (10, 2), (15, 3), (25, 5), (56, 11)])
+@pytest.mark.parametrize("even", [False, True], ids=["random", "evenly spread"])
+def test_edited_benchmark_items_are_found(size, edits, even):
+    rng = random.Random(size)
+    words = [f"w{i}" for i in range(20_000)]
+    texts, docs = [rng.choices(words, k=size) for _ in range(200)], []
+    for text in texts:
+        places = [(2 * k + 1) * size // (2 * edits) for k in range(edits)] if even else rng.sample(range(size), edits)
+        edited = [[f"changed{k}"] if k in places else [word] for k, word in enumerate(text)]
+        if not even:
+            edited = [rng.choice([w, w, [], [*w, text[k]]]) if k in places else w for k, w in enumerate(edited)]
+        around = rng.choices(words, k=200)
+        docs.append([w.encode() for w in [*around[:100], *(w for part in edited for w in part), *around[100:]]])
+    items = benchmark_leaks.Items(list(range(200)), [" ".join(text).encode() for text in texts])
+    found = {(doc, item) for doc, item, _, _ in benchmark_leaks.find_in(items, docs, 0.8)}
+    assert sum((k, k) in found for k in range(200)) >= 180
