@@ -1,11 +1,12 @@
 """Toxicity scores from a weighted lexicon.
 
 Texts are folded first: accents and look-alike letters become plain ones, digits and
-signs that stand for letters are read as letters. Word beginnings that mark toxic
-documents are learned with weights from labelled documents, together with exception
-phrases: longer words that start alike but occur in clean documents. An
-Aho-Corasick automaton finds all of them in one pass, and a logistic curve turns the
-total weight, set against the length of the text, into a score.
+signs that stand for letters are read as letters. Words and word beginnings that take
+up more of toxic than of clean documents are learned with weights from labelled
+documents, together with exception phrases: one or two words that begin alike but
+belong to clean documents. An Aho-Corasick automaton finds all of them in one pass, and
+a logistic curve turns the total weight, set against the length of the text, into a
+score.
 """
 
 from __future__ import annotations
@@ -23,12 +24,17 @@ from pyspark.sql import functions as F
 
 from cadastre.llm import chunks as C
 
-#: Labelled documents that the lexicon is learned from, at most.
+#: Labelled documents that the lexicon is learned from, at most. They bound its size too.
 MAX_TRAINING = 20_000
-PREFIXES = (4, 5, 6)
+#: Letters of the word beginnings that are learned, besides whole words of any length.
+BEGINNINGS = range(3, 9)
+#: Toxic documents that a word or beginning must occur in, and clean ones for an exception.
 MIN_DOCS = 5
-MIN_LOG_ODDS = 2.5
-LEXICON_SIZE = 5_000
+MIN_CLEAN_DOCS = 2
+#: Least logarithm of a word's share of toxic documents over its share of clean ones.
+MIN_LOG_ODDS = 2.0
+#: Added to both shares, so that words which one side lacks get a finite weight.
+LEAST_SHARE = 1e-5
 #: Letters of other scripts that look like Latin ones.
 LOOKALIKES = dict(zip("авекмнорстухіјѕԁɡαβεικνορτυχ", "abekmhopctyxijsdgabeiknoptux"))
 SUBSTITUTES = {"0": "o", "1": "i", "3": "e", "4": "a", "5": "s", "7": "t", "8": "b", "@": "a", "$": "s"}
@@ -52,50 +58,84 @@ def fold(text: str) -> str:
     return f" {text.translate(folding_table())} "
 
 
-def _features(text: str) -> set[str]:
+def _beginnings(words: list[str]) -> Counter[str]:
     """Word beginnings, and whole words closed by a space."""
-    words = set(fold(text).split())
-    return {w[:n] for w in words for n in PREFIXES if len(w) >= n} | {f"{w} " for w in words if len(w) > PREFIXES[0]}
-
-
-def learn_lexicon(labelled: DataFrame) -> dict[str, float]:
-    """Weights of word beginnings, and zero for exception phrases, from `text` and `toxic`."""
+    found: Counter[str] = Counter()
+    for word, n in Counter(words).items():
+        for length in BEGINNINGS:
+            if length <= len(word):
+                found[word[:length]] += n
+        found[f"{word} "] += n
+    return found
+
+
+def _phrases(words: list[str], marks: set[str]) -> Counter[str]:
+    """Words that a mark begins, alone and with the word after them."""
+    found: Counter[str] = Counter()
+    for word, following in zip(words, [*words[1:], ""]):
+        if f"{word} " in marks or any(word[:n] in marks for n in BEGINNINGS):
+            found[f"{word} "] += 1
+            if following:
+                found[f"{word} {following} "] += 1
+    return found
+
+
+def rate(labelled: DataFrame, features: Callable[[list[str]], Counter[str]]) -> DataFrame:
+    """How much more of toxic than of clean documents each feature takes up.
+
+    Returns `feature`, `clean` and `toxic` (documents that hold it) and `odds`, the
+    logarithm of its mean share of a toxic document's words over that of a clean one's.
+    """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            docs = (Counter(), Counter())
+            docs, shares = (Counter(), Counter()), (Counter(), Counter())
             for text, toxic in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-                docs[toxic].update(_features(text))
-                docs[toxic][""] += 1
+                words = fold(text).split()
+                for feature, n in features(words).items():
+                    docs[toxic][feature] += 1
+                    shares[toxic][feature] += n / len(words)
             seen = list(docs[0].keys() | docs[1].keys())
-            clean, toxic = ([d[f] for f in seen] for d in docs)
-            yield pa.RecordBatch.from_pydict({"feature": pa.array(seen, pa.string()), "clean": clean, "toxic": toxic})
-
-    counted = C.stage(
+            columns = [[c[f] for f in seen] for c in (*docs, *shares)]
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(seen, pa.string()), *(pa.array(c, t) for c, t in zip(columns, [pa.int64()] * 2 + [pa.float64()] * 2))],
+                names=["feature", "clean", "toxic", "clean_share", "toxic_share"],
+            )
+
+    total = labelled.agg(F.count_if(F.col("toxic") == 0).alias("clean"), F.count_if(F.col("toxic") == 1).alias("toxic")).first()
+    share = {side: F.col(f"{side}_share") / max(total[side], 1) + LEAST_SHARE for side in ("clean", "toxic")}
+    return (
         labelled.select("text", "toxic")
-        .mapInArrow(count, "feature string, clean long, toxic long")
+        .mapInArrow(count, "feature string, clean long, toxic long, clean_share double, toxic_share double")
         .groupBy("feature")
-        .agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic")),
-        "features",
+        .agg(*(F.sum(c).alias(c) for c in ("clean", "toxic", "clean_share", "toxic_share")))
+        .select("feature", "clean", "toxic", F.log(share["toxic"] / share["clean"]).alias("odds"))
     )
-    total = counted.where("feature = ''").first()
-    if not total or not total.clean or not total.toxic:
+
+
+def learn_lexicon(labelled: DataFrame) -> dict[str, float]:
+    """Weights of words and word beginnings, and zero for exception phrases.
+
+    `labelled` holds `text` and `toxic`. Without documents of both kinds nothing is
+    learned. Of beginnings that contain each other the shortest counts, prolonged as
+    long as no toxic document is lost.
+    """
+    if labelled.select("toxic").distinct().count() < 2:
         return {}
-    odds = F.log((F.col("toxic") + 0.5) / (total.toxic + 1)) - F.log((F.col("clean") + 0.5) / (total.clean + 1))
-    rated = counted.where("feature != ''").withColumn("odds", odds)
-    marked = rated.where(~F.col("feature").endswith(" ") & (F.col("toxic") >= MIN_DOCS) & (F.col("odds") >= MIN_LOG_ODDS))
+    marked = rate(labelled, _beginnings).where((F.col("toxic") >= MIN_DOCS) & (F.col("odds") >= MIN_LOG_ODDS))
+    rows = {row.feature: row for row in marked.collect()}
+    longer = {feature[:-1]: feature for feature, row in rows.items() if feature[:-1] in rows and row.toxic == rows[feature[:-1]].toxic}
     lexicon: dict[str, float] = {}
-    for row in sorted(marked.orderBy(F.desc("odds"), "feature").limit(LEXICON_SIZE).collect(), key=lambda r: len(r.feature)):
-        if not any(row.feature[:n] in lexicon for n in PREFIXES):
-            lexicon[row.feature] = row.odds
-    starts = [row for row in lexicon]
-    harmless = rated.where(F.col("feature").endswith(" ") & (F.col("clean") >= 2) & (F.col("odds") < 0))
-    inside = F.lit(False)
-    for n in PREFIXES:
-        inside |= F.substring("feature", 1, n).isin([s for s in starts if len(s) == n])
-    for row in harmless.where(inside).orderBy("odds", "feature").limit(LEXICON_SIZE).collect():
-        lexicon[row.feature] = 0.0
-    return lexicon
+    covered: set[str] = set()
+    for feature in sorted(rows, key=lambda f: (len(f), f)):
+        if not any(feature[:n] in covered for n in range(1, len(feature))):
+            covered.add(feature)
+            while feature in longer:
+                feature = longer[feature]
+            lexicon[feature] = rows[feature].odds
+    marks = set(lexicon)
+    harmless = rate(labelled, lambda words: _phrases(words, marks)).where((F.col("clean") >= MIN_CLEAN_DOCS) & (F.col("odds") < 0))
+    return lexicon | {row.feature: 0.0 for row in harmless.select("feature").collect()}
 
 
 def build_automaton(lexicon: dict[str, float]) -> ahocorasick.Automaton:

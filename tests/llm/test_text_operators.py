@@ -194,6 +194,30 @@ def test_toxicity_learns_folded_words(spark, documents):
     assert all(found[i] == i % 2 for i in range(200))
 
 
+def test_toxicity_learns_short_words_and_exception_phrases(spark, documents):
+    # Made up: "zog" stands for a short insult, "zog river" for a harmless place.
+    docs = [(i, "you zog again" if i % 3 == 1 else "the zog river" if i % 20 == 0 else "plain words here") for i in range(300)]
+    docs += [(1000, "such a zog"), (1001, "the zog river"), (1002, "nothing " * 50_000 + "zog"), (1003, "")]
+    labels = spark.createDataFrame([(i, int(i % 3 == 1)) for i in range(300)], "doc_id long, toxic int")
+    found = {r.doc_id: r.predicted for r in toxicity.score_toxicity(documents(docs), labels).collect()}
+    assert [found[i] for i in (1000, 1001, 1002, 1003)] == [1, 0, 0, 0]
+    assert all(found[i] == (i % 3 == 1) for i in range(300))
+
+
+def test_toxicity_finds_held_out_documents(spark):
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+    labels = spark.read.parquet(f"{folder}/labels.parquet").select("doc_id", "toxic")
+    scored = toxicity.document_toxicity(spark, folder).where("held_out").join(labels, "doc_id")
+    found = scored.selectExpr("avg(predicted) filter (where toxic = 1)", "avg(predicted) filter (where toxic = 0)").first()
+    assert found[0] >= 0.9 and found[1] <= 0.01
+
+
+def test_toxicity_without_documents_or_labels(spark, documents):
+    labels = spark.createDataFrame([], "doc_id long, toxic int")
+    assert toxicity.score_toxicity(documents([]), labels).collect() == []
+    assert [r.score for r in toxicity.score_toxicity(documents([(1, "a"), (None, None)]), labels).collect()] == [0.0, 0.0]
+
+
 @pytest.mark.parametrize("dims", [3, 8])
 def test_vectors_link_by_cosine(spark, dims):
     one = [1.0] + [0.0] * (dims - 1)
