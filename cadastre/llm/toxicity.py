@@ -58,58 +58,54 @@ def fold(text: str) -> str:
     return f" {text.translate(folding_table())} "
 
 
-def _beginnings(words: list[str]) -> Counter[str]:
-    """Word beginnings, and whole words closed by a space."""
-    found: Counter[str] = Counter()
-    for word, n in Counter(words).items():
-        for length in BEGINNINGS:
-            if length <= len(word):
-                found[word[:length]] += n
-        found[f"{word} "] += n
-    return found
-
-
-def _phrases(words: list[str], marks: set[str]) -> Counter[str]:
-    """Words that a mark begins, alone and with the word after them."""
-    found: Counter[str] = Counter()
-    for word, following in zip(words, [*words[1:], ""]):
-        if f"{word} " in marks or any(word[:n] in marks for n in BEGINNINGS):
-            found[f"{word} "] += 1
-            if following:
-                found[f"{word} {following} "] += 1
-    return found
-
-
-def rate(labelled: DataFrame, features: Callable[[list[str]], Counter[str]]) -> DataFrame:
+def _beginnings(word: str) -> list[str]:
+    """Beginnings of a word, and the whole word closed by a space."""
+    return [*(word[:n] for n in BEGINNINGS if n <= len(word)), f"{word} "]
+
+
+def _phrases(words: list[str], marks: set[str]) -> list[str]:
+    """Words that a mark begins, alone and with the word after them, each closed by a space."""
+    begun = {word for word in set(words) if not marks.isdisjoint(_beginnings(word))}
+    places = [i for i, word in enumerate(words) if word in begun]
+    return [f"{words[i]} " for i in places] + [f"{words[i]} {words[i + 1]} " for i in places if i + 1 < len(words)]
+
+
+def rate(
+    labelled: DataFrame, units: Callable[[list[str]], list[str]], features: Callable[[str], list[str]], counted: int
+) -> DataFrame:
     """How much more of toxic than of clean documents each feature takes up.
 
-    Returns `feature`, `clean` and `toxic` (documents that hold it) and `odds`, the
+    `units` are taken from a document's words, and `features` from each unit. Returns
+    `feature`, `docs` (documents with `toxic` = `counted` that hold it) and `odds`, the
     logarithm of its mean share of a toxic document's words over that of a clean one's.
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            docs, shares = (Counter(), Counter()), (Counter(), Counter())
+            docs, of_units, shares = Counter(), (Counter(), Counter()), (Counter(), Counter())
             for text, toxic in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
                 words = fold(text).split()
-                for feature, n in features(words).items():
-                    docs[toxic][feature] += 1
-                    shares[toxic][feature] += n / len(words)
-            seen = list(docs[0].keys() | docs[1].keys())
-            columns = [[c[f] for f in seen] for c in (*docs, *shares)]
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(seen, pa.string()), *(pa.array(c, t) for c, t in zip(columns, [pa.int64()] * 2 + [pa.float64()] * 2))],
-                names=["feature", "clean", "toxic", "clean_share", "toxic_share"],
-            )
+                found = Counter(units(words))
+                for unit, n in found.items():
+                    of_units[toxic][unit] += n / len(words)
+                if toxic == counted:
+                    docs.update({feature for unit in found for feature in features(unit)})
+            for side in (0, 1):
+                for unit, share in of_units[side].items():
+                    for feature in features(unit):
+                        shares[side][feature] += share
+            seen = list(shares[0].keys() | shares[1].keys())
+            columns = [pa.array([c[f] for f in seen], kind) for c, kind in ((docs, pa.int64()), *((c, pa.float64()) for c in shares))]
+            yield pa.RecordBatch.from_arrays([pa.array(seen, pa.string()), *columns], names=["feature", "docs", "clean", "toxic"])
 
     total = labelled.agg(F.count_if(F.col("toxic") == 0).alias("clean"), F.count_if(F.col("toxic") == 1).alias("toxic")).first()
-    share = {side: F.col(f"{side}_share") / max(total[side], 1) + LEAST_SHARE for side in ("clean", "toxic")}
+    clean, toxic = (F.col(side) / max(total[side], 1) + LEAST_SHARE for side in ("clean", "toxic"))
     return (
         labelled.select("text", "toxic")
-        .mapInArrow(count, "feature string, clean long, toxic long, clean_share double, toxic_share double")
+        .mapInArrow(count, "feature string, docs long, clean double, toxic double")
         .groupBy("feature")
-        .agg(*(F.sum(c).alias(c) for c in ("clean", "toxic", "clean_share", "toxic_share")))
-        .select("feature", "clean", "toxic", F.log(share["toxic"] / share["clean"]).alias("odds"))
+        .agg(*(F.sum(c).alias(c) for c in ("docs", "clean", "toxic")))
+        .select("feature", "docs", F.log(toxic / clean).alias("odds"))
     )
 
 
@@ -122,9 +118,10 @@ def learn_lexicon(labelled: DataFrame) -> dict[str, float]:
     """
     if labelled.select("toxic").distinct().count() < 2:
         return {}
-    marked = rate(labelled, _beginnings).where((F.col("toxic") >= MIN_DOCS) & (F.col("odds") >= MIN_LOG_ODDS))
+    rated = rate(labelled, lambda words: words, _beginnings, counted=1)
+    marked = rated.where((F.col("docs") >= MIN_DOCS) & (F.col("odds") >= MIN_LOG_ODDS))
     rows = {row.feature: row for row in marked.collect()}
-    longer = {feature[:-1]: feature for feature, row in rows.items() if feature[:-1] in rows and row.toxic == rows[feature[:-1]].toxic}
+    longer = {feature[:-1]: feature for feature, row in rows.items() if feature[:-1] in rows and row.docs == rows[feature[:-1]].docs}
     lexicon: dict[str, float] = {}
     covered: set[str] = set()
     for feature in sorted(rows, key=lambda f: (len(f), f)):
@@ -134,7 +131,8 @@ def learn_lexicon(labelled: DataFrame) -> dict[str, float]:
                 feature = longer[feature]
             lexicon[feature] = rows[feature].odds
     marks = set(lexicon)
-    harmless = rate(labelled, lambda words: _phrases(words, marks)).where((F.col("clean") >= MIN_CLEAN_DOCS) & (F.col("odds") < 0))
+    rated = rate(labelled, lambda words: _phrases(words, marks), lambda phrase: [phrase], counted=0)
+    harmless = rated.where((F.col("docs") >= MIN_CLEAN_DOCS) & (F.col("odds") < 0))
     return lexicon | {row.feature: 0.0 for row in harmless.select("feature").collect()}
 
 

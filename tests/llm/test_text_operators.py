@@ -196,7 +196,9 @@ def test_toxicity_learns_folded_words(spark, documents):
 
 def test_toxicity_learns_short_words_and_exception_phrases(spark, documents):
     # Made up: "zog" stands for a short insult, "zog river" for a harmless place.
-    docs = [(i, "you zog again" if i % 3 == 1 else "the zog river" if i % 20 == 0 else "plain words here") for i in range(300)]
+    docs = [(i, "plain zog here" if i % 3 == 1 else "the zog river" if i % 20 == 0 else "plain words here") for i in range(300)]
+    # Long clean texts with one insult teach that length counts.
+    docs = [(i, "plain words " * (10 * i) + "zog") if i % 15 == 2 else (i, text) for i, text in docs]
     docs += [(1000, "such a zog"), (1001, "the zog river"), (1002, "nothing " * 50_000 + "zog"), (1003, "")]
     labels = spark.createDataFrame([(i, int(i % 3 == 1)) for i in range(300)], "doc_id long, toxic int")
     found = {r.doc_id: r.predicted for r in toxicity.score_toxicity(documents(docs), labels).collect()}
