@@ -59,6 +59,22 @@ SELECT node AS cnpj_basico, group_id, group_size,
   (SELECT count(*) FROM l WHERE owner = node)::BIGINT AS holdings FROM g"""
 
 
+SIMILAR_COMPANY_NAMES_SQL = f"""{REGISTRY_CTES},
+n AS (SELECT razao_social AS name, count(DISTINCT cnpj_basico)::BIGINT AS companies FROM emp
+      WHERE razao_social IS NOT NULL GROUP BY razao_social),
+w AS (SELECT name, unnest(regexp_extract_all(lower(name), '[\\p{{L}}\\p{{Nd}}]+')) AS word FROM n),
+p AS (SELECT name, '  ' || word || ' ' AS padded, unnest(range(1, length(word) + 2)) AS i FROM w),
+t AS (SELECT DISTINCT name, padded[i:i + 2] AS trigram FROM p),
+z AS (SELECT name, count(*) AS size FROM t GROUP BY name),
+s AS (SELECT a.name AS name_a, b.name AS name_b, count(*) AS shared FROM t a JOIN t b USING (trigram)
+      WHERE a.name < b.name GROUP BY ALL)
+SELECT name_a, name_b, shared / (za.size + zb.size - shared) AS similarity, na.companies AS companies_a,
+  nb.companies AS companies_b
+FROM s JOIN z za ON za.name = name_a JOIN z zb ON zb.name = name_b
+JOIN n na ON na.name = name_a JOIN n nb ON nb.name = name_b
+WHERE 5 * shared >= 4 * (za.size + zb.size - shared)"""
+
+
 def _references_sql() -> str:
     loaded = {"empresas": "emp", "estabelecimentos": "est", "socios": "soc", "simples": "sim"}
     parts = []
@@ -82,4 +98,5 @@ STATISTICS_SQL = {
     "registry_statistics": REGISTRY_STATISTICS_SQL,
     "corporate_groups": CORPORATE_GROUPS_SQL,
     "audit_references": AUDIT_REFERENCES_SQL,
+    "similar_company_names": SIMILAR_COMPANY_NAMES_SQL,
 }

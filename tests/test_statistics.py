@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+import random
+from itertools import combinations
+
 import pytest
 
 from cadastre.operators.groups import corporate_groups
+from cadastre.operators.names import similar_names
 from cadastre.plans import registry_queries as Q
 from cadastre.plans import statistics as ST
 from cadastre.plans import table_jobs as TJ
@@ -12,7 +16,7 @@ from cadastre.plans.statistics_sql import STATISTICS_SQL
 from tests.conftest import data_dir
 from tests.duck import spark_rows, sql_rows
 
-JOBS = [ST.corporate_groups, ST.search_facets, ST.site_openings_closings, ST.registry_statistics, TJ.audit_references]
+JOBS = [ST.corporate_groups, ST.search_facets, ST.site_openings_closings, ST.registry_statistics, TJ.audit_references, ST.similar_company_names]
 
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
@@ -49,3 +53,28 @@ def test_groups_of_a_chain_a_ring_and_a_hub(spark):
     assert found["00000160"] == ("00000100", 61, 0, 1)
     assert found["00000203"] == ("00000200", 7, 1, 1)
     assert found["99999999"] == ("00000300", 41, 0, 40)
+
+
+def _trigrams(name):
+    words = "".join(c if c.isalnum() else " " for c in name.lower()).split()
+    return {f"  {w} "[i : i + 3] for w in words for i in range(len(w) + 1)}
+
+
+def test_similar_names_equal_all_pairs(spark):
+    # Made up: names with a changed, missing or moved part, and names without letters.
+    rng = random.Random(5)
+    parts = ["PADARIA", "SÃO", "SAO", "JOÃO", "IRMÃOS", "COMÉRCIO", "DE", "ALIMENTOS", "LTDA", "A", "3", "ME"]
+    names = {"", "...", "A", "a", "A A", "B", "&"}
+    for _ in range(60):
+        words = rng.sample(parts, rng.randint(1, 7))
+        name = " ".join(words)
+        at = rng.randrange(len(name))
+        names |= {name, name + ".", " ".join(reversed(words)), name[:at] + name[at + 1 :], name[:at] + "X" + name[at:]}
+    expected = set()
+    for a, b in combinations(sorted(names), 2):
+        x, y = _trigrams(a), _trigrams(b)
+        if x and y and 5 * len(x & y) >= 4 * len(x | y):
+            expected.add((a, b, len(x & y) / len(x | y), len(a), len(b)))
+    rows = [(name, len(name)) for name in names] + [(None, 1)]
+    found = [tuple(r) for r in similar_names(spark.createDataFrame(rows, "name string, companies long")).collect()]
+    assert len(found) == len(set(found)) and set(found) == expected and len(expected) > 200
