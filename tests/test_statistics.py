@@ -78,3 +78,19 @@ def test_similar_names_equal_all_pairs(spark):
     rows = [(name, len(name)) for name in names] + [(None, 1)]
     found = [tuple(r) for r in similar_names(spark.createDataFrame(rows, "name string, companies long")).collect()]
     assert len(found) == len(set(found)) and set(found) == expected and len(expected) > 200
+
+
+def test_similar_names_do_not_pass_through_the_driver(spark):
+    # Made up: every name shares words with many others, and few are alike.
+    rng = random.Random(6)
+    words = ["".join(rng.choices("ABCDEFGHIJKLMNOP", k=9)) for _ in range(40)]
+    names = {" ".join(rng.sample(words, 4)) for _ in range(6000)}
+    rows = spark.createDataFrame([(name, 1) for name in names | {f"{min(names)} B"}], "name string, companies long")
+    limit = "spark.sql.maxBroadcastTableSize"
+    before = spark.conf.get(limit)
+    spark.conf.set(limit, "4m")
+    try:
+        found = {(r.name_a, r.name_b) for r in similar_names(rows).collect()}
+    finally:
+        spark.conf.set(limit, before)
+    assert (min(names), f"{min(names)} B") in found
