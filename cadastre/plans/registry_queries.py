@@ -3,7 +3,7 @@ raw table (``<tables_dir>/<name>.parquet``).
 
 Each job takes ``(spark, tables_dir, ...parameters)`` and returns a lazy
 DataFrame; nothing runs until the caller acts on it, except the collection of
-the activity code list used for labelling and the page of a company search.
+the activity code list used for labelling and the sites that a company search finds.
 """
 
 from __future__ import annotations
@@ -524,10 +524,12 @@ def search_companies(
 def filtered_companies(spark: SparkSession, tables_dir: str, **filters) -> DataFrame:
     """The company documents of all sites passing the filters of ``search_companies``, in no order.
 
-    The company tables are cut to the roots of these sites before they are joined."""
+    The sites are found once and kept, so that the company tables can be cut to their
+    roots before they are joined."""
     r = _registry(spark, tables_dir)
-    sites = _company_search_sites(r, filters)
-    roots = sites.select("cnpj_basico")
+    work_dir(spark)
+    sites = _company_search_sites(r, filters).checkpoint()
+    roots = sites.select("cnpj_basico").distinct()
     emp, sim, soc = (t.join(roots, "cnpj_basico", "left_semi") for t in (r.empresas, r.simples, r.socios))
     return D.company_documents(sites, emp, sim, soc, r.code_lists).select(*D.DOCUMENT_COLUMNS)
 

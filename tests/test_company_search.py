@@ -47,3 +47,9 @@ def test_company_filters_by_size_and_partner_count(spark, sf_dir):
 def test_failed_files_are_reported(spark, sf_dir):
     found = LP.failed_files(spark, sf_dir).collect()
     assert found and all(r.path.endswith(".zip") and r.length > 0 and r.reason for r in found)
+
+
+def test_filtered_companies_find_their_sites_once(spark, sf_dir):
+    found = Q.filtered_companies(spark, sf_dir, uf="SP", simples="S")
+    assert not [path for path in found.inputFiles() if "estabelecimentos" in path]
+    assert found.count() > 0
