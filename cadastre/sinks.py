@@ -134,8 +134,10 @@ def write_csv(df: DataFrame, path: str) -> None:
 
 
 def write_json(df: DataFrame, path: str) -> None:
-    """JSON lines with explicit ``null`` for every NULL field."""
-    df.write.mode("overwrite").option("ignoreNullFields", "false").json(path)
+    """Gzipped JSON lines with explicit ``null`` for every NULL field.
+
+    The field names and a company's repeated block make up most of a document."""
+    df.write.mode("overwrite").option("ignoreNullFields", "false").option("compression", "gzip").json(path)
 
 
 def opening_month(col: str = "data_inicio"):

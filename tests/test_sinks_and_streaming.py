@@ -7,6 +7,7 @@ from __future__ import annotations
 
 import contextlib
 import datetime as dt
+import gzip
 import io
 import os
 import tempfile
@@ -106,3 +107,9 @@ def test_queries_read_typed_tables_like_raw_ones(spark, sf_dir):
     with contextlib.redirect_stdout(buf):
         typed_df.explain("formatted")
     assert "EqualTo(uf,SP)" in buf.getvalue()
+
+
+def test_json_is_compressed_and_keeps_nulls(spark, tmp_path):
+    sinks.write_json(spark.createDataFrame([("1", None)], "cnpj string, empresa string").coalesce(1), str(tmp_path / "documents"))
+    (part,) = [gzip.decompress(path.read_bytes()) for path in (tmp_path / "documents").glob("part-*.json.gz")]
+    assert part == b'{"cnpj":"1","empresa":null}\n'
