@@ -115,15 +115,13 @@ def nest_partners(empresas: DataFrame, socios: DataFrame) -> DataFrame:
     one empty row per company without partners.
 
     Places come from ``ordered_positions``, which splits a company with a
-    very large partner roll across tasks instead of sorting it in one; the
-    partner count is a map-side-combined ``count``.
+    very large partner roll across tasks instead of sorting it in one.
     """
     roots = empresas.select("cnpj_basico").where(F.col("cnpj_basico").isNotNull()).distinct()
     partners = socios.join(roots, "cnpj_basico", "left_semi")
     placed = ordered_positions(partners, "cnpj_basico", PARTNER_ORDER, "posicao", count_col="qtd_socios")
-    counts = partner_counts(partners)
     empty = (
-        roots.join(counts, "cnpj_basico", "left_anti")
+        roots.join(socios.select("cnpj_basico").distinct(), "cnpj_basico", "left_anti")
         .select(
             "cnpj_basico",
             F.lit(None).cast("int").alias("posicao"),

@@ -59,8 +59,9 @@ def ordered_positions(
     if count_col:
         slices = slices.withColumn(count_col, F.sum("_size").over(Window.partitionBy(key)).cast("bigint"))
     s = slices.withColumnRenamed(key, "_k").withColumnRenamed("_slice", "_s")
+    # The slices go into a hash table, so the whole rows stream by without another sort.
     joined = numbered.join(
-        s, (numbered["_slice"] == s["_s"]) & numbered[key].eqNullSafe(s["_k"]), "inner"
+        s.hint("shuffle_hash"), (numbered["_slice"] == s["_s"]) & numbered[key].eqNullSafe(s["_k"]), "inner"
     )
     place = (F.col("_before") + (F.col("_id") - F.col("_first")) + 1).cast("int")
     cols = [F.col(c) for c in df.columns] + [place.alias(out)]

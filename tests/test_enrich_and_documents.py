@@ -6,6 +6,7 @@ import datetime as dt
 
 from cadastre.operators import documents as D
 from cadastre.operators import enrich as E
+from cadastre.sources.registry import Registry
 
 EMP = ("cnpj_basico string, razao_social string, natureza_juridica string, "
        "qualificacao_do_responsavel string, capital_social decimal(20,2), porte string, ente_federativo string")
@@ -119,3 +120,9 @@ def test_secondary_labels_over_many_buckets(spark):
     (row,) = E.secondary_activity_labels(sites, cnaes).collect()
     want = [(c, f"d{c}") for c in codes[::7]] + [("0000001", None)]
     assert [tuple(x) for x in row["secundarios"]] == want
+
+
+def test_companies_without_partners_are_found_without_the_partner_rows(spark, sf_dir):
+    registry = Registry.open(spark, sf_dir)
+    plan = D.nest_partners(registry.empresas, registry.socios)._jdf.queryExecution().optimizedPlan().toString()
+    assert "LeftAnti" in plan and "LeftSemi" not in plan
