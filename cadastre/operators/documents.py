@@ -221,10 +221,10 @@ def company_documents(
     )
 
 
-def nest_document(docs: DataFrame, partner_lists_df: DataFrame) -> DataFrame:
+def nest_document(docs: DataFrame, partner_lists_df: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Flat document columns to the nested export shape
-    ``{cnpj, estabelecimento, empresa}``; ``empresa`` is NULL without a
-    company row."""
+    ``{cnpj, estabelecimento, empresa}``, then the columns named in ``keep``;
+    ``empresa`` is NULL without a company row."""
     with_partners = docs.join(partner_lists_df, "cnpj_basico", "left")
     estabelecimento = F.struct(
         F.struct("cnpj", "matriz_filial", "nome_fantasia").alias("identificacao"),
@@ -270,7 +270,7 @@ def nest_document(docs: DataFrame, partner_lists_df: DataFrame) -> DataFrame:
         ),
     )
     return with_partners.select(
-        "cnpj", estabelecimento.alias("estabelecimento"), empresa.alias("empresa")
+        "cnpj", estabelecimento.alias("estabelecimento"), empresa.alias("empresa"), *keep
     )
 
 

@@ -43,16 +43,20 @@ def first_per_key(df: DataFrame, key: str, count_col: str | None = None) -> Data
 LISTED_ROOTS = 1000
 
 
-def only_companies(tables: dict[str, DataFrame], roots: DataFrame) -> dict[str, DataFrame]:
+def only_companies(
+    tables: dict[str, DataFrame], roots: DataFrame, keys: dict[str, DataFrame] | None = None
+) -> dict[str, DataFrame]:
     """The rows of each table whose company is in `roots`.
 
     A short list of roots becomes a filter of the scans, which skips parts and row
-    groups without them. A longer one is joined, and its size decides how.
+    groups without them. A longer one is joined, and its size decides how. A table in
+    `keys` is then joined with those keys instead, which spreads its rows by them.
     """
     listed = [r[0] for r in roots.limit(LISTED_ROOTS + 1).collect()]
     if len(listed) <= LISTED_ROOTS:
         return {name: df.where(F.col("cnpj_basico").isin(listed)) for name, df in tables.items()}
-    return {name: df.join(roots, "cnpj_basico", "left_semi") for name, df in tables.items()}
+    by = {name: (keys or {}).get(name, roots) for name in tables}
+    return {name: df.join(by[name], by[name].columns, "left_semi") for name, df in tables.items()}
 
 
 def code_lookup(code_list: DataFrame) -> DataFrame:

@@ -22,16 +22,22 @@ def documents_for_keys(registry: Registry, requests: DataFrame, col: str = "requ
     digits = F.regexp_replace(F.col(col), "[^0-9]", "")
     wanted = requests.select(digits.alias("cnpj")).where(F.length("cnpj") == 14).distinct()
     roots = wanted.select(F.left("cnpj", F.lit(8)).alias("cnpj_basico")).distinct()
-    tables = only_companies({name: registry.table(name) for name in L.LARGE_TABLES}, roots)
-    sites = first_per_key(tables["estabelecimentos"].join(wanted, "cnpj", "left_semi"), "cnpj")
-    sites = sites.select(*tables["estabelecimentos"].columns)
-    flat = D.company_documents(sites, tables["empresas"], tables["simples"], tables["socios"], registry.code_lists)
-    nested = D.nest_document(flat, D.partner_lists(tables["socios"], registry.code_lists))
+    tables = {name: registry.table(name) for name in L.LARGE_TABLES}
+    tables = only_companies(tables, roots, {"estabelecimentos": wanted})
     answered = resolve_site_keys(requests, tables["estabelecimentos"], col)
-    # Requests without a document pass by the join, so they never gather in one task.
-    found = answered.where("status = 'found'").join(nested, "cnpj", "left")
+    # Requests join the plain site rows, so that finished documents are never moved.
+    # Equal requests go as one row with their number.
+    found = answered.where("status = 'found'").groupBy("cnpj", "requested", "status").agg(F.count("*").alias("times"))
+    asked = first_per_key(tables["estabelecimentos"], "cnpj").join(found, "cnpj")
+    keep = ("requested", "status", "times")
+    flat = D.company_documents(
+        asked, tables["empresas"], tables["simples"], tables["socios"], registry.code_lists, keep
+    )
+    nested = D.nest_document(flat, D.partner_lists(tables["socios"], registry.code_lists), keep)
+    each = nested.withColumn("time", F.explode(F.sequence(F.lit(1), "times")))
+    # Requests without a document pass by the joins, so they never gather in one task.
     rest = answered.where("status != 'found'")
-    return found.select("requested", "cnpj", "status", "estabelecimento", "empresa").unionByName(
+    return each.select("requested", "cnpj", "status", "estabelecimento", "empresa").unionByName(
         rest, allowMissingColumns=True
     )
 
